@@ -125,3 +125,9 @@ def with_ctes(*parts: str) -> str:
 ALL_FRAUD_CTES = with_ctes(FACTS, BLACKLIST, ENRICHED, HISTORY, RULE_HITS)
 REPORT_SELECT = ("SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '{run_time}' AS report_dt "
                  "FROM hits")
+
+
+def statement(*ctes: str, select: str, run_time: str = "2025-03-31 00:00:00") -> str:
+    """A full statement: the CTE fragments, then ``select``; ``{run_time}`` filled in."""
+    head = with_ctes(*ctes) + "\n" if ctes else ""
+    return (head + select).replace("{run_time}", run_time)
