@@ -7,7 +7,9 @@ from pyspark.sql import Column, functions as F
 # Layout of a valid transaction timestamp: YYYY-MM-DD HH:MM:SS, whole seconds.
 TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # A valid amount: digits, optionally one decimal comma or point followed by digits.
-AMOUNT_LAYOUT = r"^([0-9]+)(?:[.,]([0-9]+))?$"
+AMOUNT_LAYOUT = r"^ *[0-9]+([.,][0-9]+)? *$"
+# The digits of a valid amount up to the third fraction digit, after a decimal comma became a point.
+AMOUNT_CUT = r"^ *([0-9]+(\.[0-9]{0,3})?)"
 # Amounts must stay below this many roubles after rounding to cents.
 AMOUNT_LIMIT = 100_000_000
 # Open end of a validity interval.
@@ -29,31 +31,37 @@ def timestamp_is_valid(c) -> Column:
     return F.coalesce(parse_timestamp(c).isNotNull(), F.lit(False))
 
 
-def _amount_parts(c) -> tuple[Column, Column]:
-    text = F.trim(_col(c))
-    return F.regexp_extract(text, AMOUNT_LAYOUT, 1), F.regexp_extract(text, AMOUNT_LAYOUT, 2)
+def rounded_amount(c) -> Column:
+    """Amount text rounded to cents, halves away from zero; null when the text is no number.
 
-
-def _rounded_amount(c) -> Column:
-    """Amount text rounded to cents, halves away from zero, as decimal(38,2); null when not a number."""
-    text = F.trim(_col(c))
-    whole, frac = _amount_parts(c)
-    # Only the first three fraction digits decide rounding to cents, halves up.
-    three = F.rpad(frac, 3, "0").substr(1, 3)
-    number = F.concat(whole, F.lit("."), three).try_cast("decimal(38,3)")
-    return F.when(text.rlike(AMOUNT_LAYOUT), F.round(number, 2).cast("decimal(38,2)"))
+    Valid text is digits with at most one decimal comma or point, surrounded
+    by optional spaces. Only the first three fraction digits decide rounding
+    to cents (amounts are never negative), so the number is cut after them and
+    cast exactly. decimal(18,3) is held in a long; a whole part too long for it
+    is far above the limit anyway, and its failed cast (null) marks it invalid.
+    """
+    c = _col(c)
+    cut = F.regexp_extract(F.translate(c, ",", "."), AMOUNT_CUT, 1)
+    return F.when(c.rlike(AMOUNT_LAYOUT), F.round(cut.try_cast("decimal(18,3)"), 2))
 
 
 def amount_is_valid(c) -> Column:
     """Null amounts are valid (they stay null); other text must be a number below the limit."""
-    c = _col(c)
-    rounded = _rounded_amount(c)
-    return c.isNull() | F.coalesce(rounded < F.lit(AMOUNT_LIMIT), F.lit(False))
+    return amount_ok(_col(c), rounded_amount(c))
+
+
+def amount_ok(raw: Column, rounded: Column) -> Column:
+    """Validity of an amount given its raw text and :func:`rounded_amount` of it."""
+    return raw.isNull() | F.coalesce(rounded < F.lit(AMOUNT_LIMIT), F.lit(False))
 
 
 def parse_amount(c) -> Column:
     """Decimal-comma or decimal-point text to ``decimal(10,2)``; null when null or invalid."""
-    rounded = _rounded_amount(c)
+    return money(rounded_amount(c))
+
+
+def money(rounded: Column) -> Column:
+    """A rounded amount below the limit as ``decimal(10,2)``, else null."""
     return F.when(rounded < F.lit(AMOUNT_LIMIT), rounded.cast("decimal(10,2)"))
 
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from cardwatch.functions.parsing import (
-    amount_is_valid, date_from_file_name, parse_amount, parse_timestamp, timestamp_is_valid,
+    amount_ok, date_from_file_name, money, parse_timestamp, rounded_amount,
 )
 
 FACT_COLUMNS = ["transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result",
@@ -14,15 +14,31 @@ FEED_COLUMNS = ["transaction_id", "transaction_date", "amount", "card_num", "ope
                 "terminal", "file_name"]
 
 
+def typed_feed(feed: DataFrame) -> DataFrame:
+    """Feed rows plus their typed timestamp ``_ts`` and rounded amount ``_amt``, each parsed once.
+
+    The parsed values come out of a one-row ``inline`` generator. Filters on
+    them therefore stay above it: without that barrier the optimizer would copy
+    the whole parsing expression into every pushed-down predicate and evaluate
+    it several times per row.
+    """
+    parsed = F.struct(parse_timestamp("transaction_date").alias("_ts"), rounded_amount("amount").alias("_amt"))
+    return feed.select("*", F.inline(F.array(parsed)))
+
+
+def _is_typable() -> Column:
+    return F.col("_ts").isNotNull() & amount_ok(F.col("amount"), F.col("_amt"))
+
+
 def with_reject_reason(feed: DataFrame) -> DataFrame:
     """Feed rows plus ``reason``: null for a typable row, else why it cannot be typed.
 
     A bad timestamp wins over a bad amount; a null amount is not a defect.
     """
-    return feed.withColumn(
-        "reason",
-        F.when(~timestamp_is_valid("transaction_date"), F.lit("bad_timestamp"))
-         .when(~amount_is_valid("amount"), F.lit("bad_amount")))
+    typed = typed_feed(feed)
+    reason = (F.when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
+               .when(~amount_ok(F.col("amount"), F.col("_amt")), F.lit("bad_amount")))
+    return typed.withColumn("reason", reason).drop("_ts", "_amt")
 
 
 def clean_transactions(feed: DataFrame) -> DataFrame:
@@ -31,11 +47,10 @@ def clean_transactions(feed: DataFrame) -> DataFrame:
     Rows whose timestamp or amount cannot be typed are left out here and
     returned by :func:`quarantine_transactions` instead.
     """
-    valid = timestamp_is_valid("transaction_date") & amount_is_valid("amount")
-    return feed.filter(valid).select(
+    return typed_feed(feed).filter(_is_typable()).select(
         F.col("transaction_id").cast("string").alias("transaction_id"),
-        parse_timestamp("transaction_date").alias("transaction_date"),
-        parse_amount("amount").alias("amount"),
+        F.col("_ts").alias("transaction_date"),
+        money(F.col("_amt")).alias("amount"),
         "card_num", "oper_type", "oper_result", "terminal", "file_name",
     )
 
@@ -51,10 +66,10 @@ def validate_transaction_feed(feed: DataFrame) -> DataFrame:
     Repeated rows are counted as rows minus distinct rows within the file; the
     distinct step groups on whole rows first, so no file is gathered in one task.
     """
-    checked = feed.select(
+    checked = typed_feed(feed).select(
         *FEED_COLUMNS,
-        (~timestamp_is_valid("transaction_date")).cast("int").alias("bad_ts"),
-        (F.col("amount").isNotNull() & ~amount_is_valid("amount")).cast("int").alias("bad_amt"),
+        F.col("_ts").isNull().cast("int").alias("bad_ts"),
+        (~amount_ok(F.col("amount"), F.col("_amt"))).cast("int").alias("bad_amt"),
         F.col("amount").isNull().cast("int").alias("null_amt"),
     )
     per_row = checked.groupBy(*FEED_COLUMNS).agg(
