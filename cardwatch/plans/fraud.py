@@ -141,7 +141,7 @@ def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Plain SQL statements of the results above (DuckDB dialect), used as test oracles.
 def _sql(*ctes: str, select: str, run_time: str = DEFAULT_RUN_TIME) -> str:
-    return (sc.with_ctes(*ctes) + "\n" + select).replace("{run_time}", run_time)
+    return sc.statement(*ctes, select=select, run_time=run_time)
 
 
 _FRAUD = (sc.FACTS, sc.BLACKLIST, sc.ENRICHED, sc.HISTORY, sc.RULE_HITS)

@@ -20,7 +20,7 @@ feed_checked AS (
          THEN round(try_cast(regexp_extract(trim(amount), '^([0-9]+)', 1) || '.' ||
                              substr(rpad(regexp_extract(trim(amount), '[.,]([0-9]+)$', 1), 3, '0'), 1, 3)
                              AS DECIMAL(38,3)), 2) END AS amt_parsed
-  FROM txn_feed
+  FROM {feed_source}
 ),
 feed_typed AS (
   SELECT *,
@@ -122,12 +122,22 @@ def with_ctes(*parts: str) -> str:
     return "WITH " + ",".join(p.strip().rstrip(",") for p in parts)
 
 
+# The transaction feed as read back from delivered text files: IDs as text,
+# empty fields as null.
+FILE_FEED = r"""
+file_feed AS (
+  SELECT CAST(transaction_id AS VARCHAR) AS transaction_id, nullif(transaction_date, '') AS transaction_date,
+         nullif(amount, '') AS amount, nullif(card_num, '') AS card_num, nullif(oper_type, '') AS oper_type,
+         nullif(oper_result, '') AS oper_result, nullif(terminal, '') AS terminal, file_name
+  FROM txn_feed
+)"""
+
 ALL_FRAUD_CTES = with_ctes(FACTS, BLACKLIST, ENRICHED, HISTORY, RULE_HITS)
 REPORT_SELECT = ("SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '{run_time}' AS report_dt "
                  "FROM hits")
 
 
-def statement(*ctes: str, select: str, run_time: str = "2025-03-31 00:00:00") -> str:
-    """A full statement: the CTE fragments, then ``select``; ``{run_time}`` filled in."""
+def statement(*ctes: str, select: str, run_time: str = "2025-03-31 00:00:00", feed_source: str = "txn_feed") -> str:
+    """A full statement: the CTE fragments, then ``select``; ``{run_time}`` and ``{feed_source}`` filled in."""
     head = with_ctes(*ctes) + "\n" if ctes else ""
-    return (head + select).replace("{run_time}", run_time)
+    return (head + select).replace("{run_time}", run_time).replace("{feed_source}", feed_source)
