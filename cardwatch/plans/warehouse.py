@@ -313,10 +313,8 @@ def load_master_tables_job(spark: SparkSession, data_dir: str, root: str | None
     return counted[0].unionByName(counted[1]).unionByName(counted[2])
 
 
-def load_tables(spark: SparkSession, inputs: Inputs, wh: Warehouse, load_id: int = 0) -> None:
-    """Load already-staged feed tables (not files) as one batch: facts by day, dimensions, masters."""
-    store_transaction_batch(inputs.txn_feed.withColumn("transaction_id", F.col("transaction_id").cast("string")),
-                            load_id, wh)
+def load_reference_tables(spark: SparkSession, inputs: Inputs, wh: Warehouse, load_id: int = 0) -> None:
+    """Load masters and the staged blacklist and snapshot tables, then rebuild both dimensions."""
     inputs.blacklist_feed.write.mode("overwrite").parquet(f"{wh.staging_blacklist}/load_id={load_id}")
     snaps = te.dated_snapshots(inputs.terminal_snapshots)
     snaps.select(*schemas.TERMINAL_STAGING.fieldNames(), "file_name").write.mode("overwrite").parquet(
@@ -325,6 +323,13 @@ def load_tables(spark: SparkSession, inputs: Inputs, wh: Warehouse, load_id: int
     rebuild_dimensions(spark, wh)
 
 
+def load_tables(spark: SparkSession, inputs: Inputs, wh: Warehouse, load_id: int = 0) -> None:
+    """Load already-staged feed tables (not files) as one batch: facts by day, dimensions, masters."""
+    store_transaction_batch(inputs.txn_feed.withColumn("transaction_id", F.col("transaction_id").cast("string")),
+                            load_id, wh)
+    load_reference_tables(spark, inputs, wh, load_id)
+
+
 DEFAULT_REPORT_DAY = date(2025, 3, 15)
 
 
