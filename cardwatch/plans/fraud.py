@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cardwatch.operators import blacklist as bl, enrich as en, facts as fa, reports as rp, rules as ru
 from cardwatch.operators import terminals as te
 from cardwatch.plans import sql_common as sc
+from cardwatch.plans.terminals import SCD2
 from cardwatch.sources.tables import load_inputs
 
 # Run time stamped on report rows when a job is not given one; fixed so that
@@ -211,3 +212,17 @@ FROM (SELECT f.terminal, count(DISTINCT f.card_num) AS exposed_cards
       GROUP BY f.terminal HAVING count(DISTINCT f.card_num) >= 2) x
 JOIN (SELECT terminal, count(DISTINCT card_num) AS all_cards FROM facts WHERE terminal IS NOT NULL
       GROUP BY terminal) a ON x.terminal = a.terminal""")
+
+RULE_DIFFERENT_CITY_POINT_IN_TIME_SQL = _sql(sc.FACTS, sc.ENRICHED, SCD2, """
+pit AS (
+  SELECT e.*, s.terminal_city AS city
+  FROM enriched e LEFT JOIN scd2 s ON e.terminal = s.terminal_id
+   AND s.effective_from <= CAST(e.event_dt AS DATE) AND CAST(e.event_dt AS DATE) <= s.effective_to
+),
+seq AS (
+  SELECT *, lag(city) OVER w AS prev_city, lag(event_dt) OVER w AS prev_dt
+  FROM pit WINDOW w AS (PARTITION BY passport ORDER BY event_dt, transaction_id, terminal NULLS LAST,
+    card_num NULLS LAST, amount NULLS LAST, oper_result NULLS LAST)
+)""", select="""
+SELECT event_dt, passport, fio, phone, 'diff_town' AS event_type, TIMESTAMP '{run_time}' AS report_dt FROM seq
+WHERE prev_city IS NOT NULL AND city IS NOT NULL AND prev_city <> city AND prev_dt > event_dt - INTERVAL 1 HOUR""")

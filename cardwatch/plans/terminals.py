@@ -57,7 +57,7 @@ SELECT terminal_id, terminal_type, terminal_city, terminal_address, effective_fr
 _DAYS = sc.SNAPSHOT_DATES + """,
 days AS (SELECT DISTINCT terminal_id, effective_from, terminal_type, terminal_city, terminal_address FROM snap)"""
 
-TERMINAL_HISTORY_SCD2_SQL = sc.statement(_DAYS, """
+_SCD2_RUNS = """
 marked AS (
   SELECT *, CASE WHEN lag(effective_from) OVER w IS NULL
                    OR lag(terminal_type) OVER w IS DISTINCT FROM terminal_type
@@ -79,12 +79,19 @@ chained AS (
   SELECT *, lead(effective_from) OVER (PARTITION BY terminal_id ORDER BY run) AS next_start,
          (SELECT max(effective_from) FROM snap) AS latest
   FROM runs
-)""", select="""
-SELECT terminal_id, terminal_type, terminal_city, terminal_address, effective_from,
-       CASE WHEN next_start IS NOT NULL THEN CAST(next_start - 1 AS DATE)
-            WHEN last_day = latest THEN DATE '5999-12-31' ELSE last_day END AS effective_to,
-       (next_start IS NULL AND last_day = latest) AS is_current
-FROM chained""")
+),
+scd2 AS (
+  SELECT terminal_id, terminal_type, terminal_city, terminal_address, effective_from,
+         CASE WHEN next_start IS NOT NULL THEN CAST(next_start - 1 AS DATE)
+              WHEN last_day = latest THEN DATE '5999-12-31' ELSE last_day END AS effective_to,
+         (next_start IS NULL AND last_day = latest) AS is_current
+  FROM chained
+)"""
+
+# The standard validity history as common table expressions ending in ``scd2``.
+SCD2 = _DAYS + "," + _SCD2_RUNS
+
+TERMINAL_HISTORY_SCD2_SQL = sc.statement(SCD2, select="SELECT * FROM scd2")
 
 TERMINAL_CITY_CHANGES_SQL = sc.statement(_DAYS, select="""
 SELECT terminal_id, change_date, old_city, new_city FROM (
