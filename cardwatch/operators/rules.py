@@ -74,10 +74,10 @@ def split_by_time(rows: DataFrame, lookback: timedelta, split: timedelta = DEFAU
             .withColumn("bucket", F.col("_split.b")).withColumn("is_context", F.col("_split.c")).drop("_split"))
 
 
-def attach_city_profile(enriched: DataFrame, profile: DataFrame) -> DataFrame:
+def attach_city_profile(enriched: DataFrame, profile: DataFrame, by: tuple = ()) -> DataFrame:
     """Left-join the per-terminal city summary; unknown terminals get null cities."""
-    slim = profile.select(F.col("terminal_id").alias("terminal"), "first_city", "last_city", "inner_changes")
-    return enriched.join(slim, "terminal", "left")
+    slim = profile.select(*by, F.col("terminal_id").alias("terminal"), "first_city", "last_city", "inner_changes")
+    return enriched.join(slim, [*by, "terminal"], "left")
 
 
 def attach_point_in_time_city(enriched: DataFrame, scd2: DataFrame) -> DataFrame:
@@ -106,14 +106,17 @@ def _account_flag(day: Column) -> Column:
 
 def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: DataFrame | None = None,
               city_profile: DataFrame | None = None, split: timedelta = DEFAULT_SPLIT,
-              city_window: timedelta = CITY_WINDOW, guess_window: timedelta = GUESS_WINDOW) -> DataFrame:
+              city_window: timedelta = CITY_WINDOW, guess_window: timedelta = GUESS_WINDOW,
+              by: tuple = ()) -> DataFrame:
     """One row per rule hit, with the transaction behind it (``HIT_COLUMNS``).
 
     ``enriched`` comes from :func:`cardwatch.operators.enrich.enrich_transactions`.
     The passport rule needs ``entry_dt`` on it or a ``blacklist``; the
     different-city rule needs ``first_city``/``last_city``/``inner_changes`` on
     it or a ``city_profile``. Rules evaluate in a single pass: row rules as
-    plain predicates, sequence rules over one shared window.
+    plain predicates, sequence rules over one shared window. ``by`` names
+    extra columns that split the rows into independent evaluations (kept in
+    the output).
     """
     rules = tuple(rules)
     rows = enriched
@@ -127,7 +130,7 @@ def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: Da
         rows = attach_city_profile(rows, city_profile)
 
     day = F.to_date("event_dt")
-    carry = ["transaction_id", "event_dt", "passport", "card_num", "terminal", "amount", "oper_result", "fio",
+    carry = [*by, "transaction_id", "event_dt", "passport", "card_num", "terminal", "amount", "oper_result", "fio",
              "phone"]
     flags = {}
     if INVALID_PASSPORT in rules:
@@ -143,7 +146,7 @@ def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: Da
         lookback = max(city_window if DIFFERENT_CITY in rules else timedelta(0),
                        guess_window if AMOUNT_GUESSING in rules else timedelta(0))
         rows = split_by_time(rows, lookback, split)
-        w = Window.partitionBy("passport", "bucket").orderBy(*sequence_order())
+        w = Window.partitionBy(*by, "passport", "bucket").orderBy(*sequence_order())
         if DIFFERENT_CITY in rules:
             rows = rows.withColumn("city_hits", _city_hits(w, city_window))
         if AMOUNT_GUESSING in rules:
@@ -161,9 +164,9 @@ def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: Da
     if AMOUNT_GUESSING in rules:
         parts.append(F.when(F.col("hit_guess"), F.array(F.lit(AMOUNT_GUESSING))).otherwise(empty))
     types = reduce(lambda a, b: F.concat(a, b), parts) if len(parts) > 1 else parts[0]
-    hits = rows.select(*[c for c in carry if c in HIT_COLUMNS], F.explode(types).alias("event_type"))
-    return hits.select(*[c if c != "report_dt" else run_time_literal(run_time).alias("report_dt")
-                         for c in HIT_COLUMNS])
+    hits = rows.select(*[c for c in carry if c in HIT_COLUMNS or c in by], F.explode(types).alias("event_type"))
+    return hits.select(*by, *[c if c != "report_dt" else run_time_literal(run_time).alias("report_dt")
+                              for c in HIT_COLUMNS])
 
 
 # Rows of one passport are read in time order, then by transaction ID as text.

@@ -22,7 +22,7 @@ def dated_snapshots(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumn("effective_from", date_from_file_name("file_name"))
 
 
-def terminal_change_marks(snapshots: DataFrame) -> DataFrame:
+def terminal_change_marks(snapshots: DataFrame, by: tuple = ()) -> DataFrame:
     """Mark each snapshot row open or closed by comparing its address with the next row's.
 
     Open rows get ``effective_to`` 5999-12-31 and flag 0; a row whose next
@@ -35,13 +35,13 @@ def terminal_change_marks(snapshots: DataFrame) -> DataFrame:
     next_address = F.lead("terminal_address").over(by_terminal)
     is_open = next_address.isNull() | F.coalesce(next_address == F.col("terminal_address"), F.lit(False))
     return dated.select(
-        *SNAPSHOT_COLUMNS, "effective_from",
+        *by, *SNAPSHOT_COLUMNS, "effective_from",
         F.when(is_open, F.lit(OPEN_END).cast("date")).otherwise(F.col("effective_from")).alias("effective_to"),
         F.when(is_open, F.lit(0)).otherwise(F.lit(1)).cast("int").alias("deleted_flg"),
     )
 
 
-def terminal_history(snapshots: DataFrame) -> DataFrame:
+def terminal_history(snapshots: DataFrame, by: tuple = ()) -> DataFrame:
     """History dimension by the source's change rule.
 
     All closed rows stay; of the open rows only the earliest per terminal and
@@ -49,12 +49,12 @@ def terminal_history(snapshots: DataFrame) -> DataFrame:
     reduced with a grouped ``min`` over a struct led by ``effective_from``,
     which aggregates partially before the shuffle.
     """
-    marks = terminal_change_marks(snapshots)
+    marks = terminal_change_marks(snapshots, by)
     closed = marks.filter(F.col("deleted_flg") == 1)
     first_open = (marks.filter(F.col("deleted_flg") == 0)
-                  .groupBy("terminal_id", "terminal_address")
+                  .groupBy(*by, "terminal_id", "terminal_address")
                   .agg(F.min(F.struct("effective_from", "terminal_type", "terminal_city")).alias("m"))
-                  .select("terminal_id", F.col("m.terminal_type").alias("terminal_type"),
+                  .select(*by, "terminal_id", F.col("m.terminal_type").alias("terminal_type"),
                           F.col("m.terminal_city").alias("terminal_city"), "terminal_address",
                           F.col("m.effective_from").alias("effective_from"),
                           F.lit(OPEN_END).cast("date").alias("effective_to"),
@@ -153,7 +153,7 @@ def terminal_snapshot_quality(snapshots: DataFrame) -> DataFrame:
         F.col("added").alias("new_terminals"), F.col("dropped").alias("missing_terminals"))
 
 
-def terminal_city_profile(history: DataFrame) -> DataFrame:
+def terminal_city_profile(history: DataFrame, by: tuple = ()) -> DataFrame:
     """Per terminal, its history rows' cities in ``effective_from`` order, summarised.
 
     The different-city rule pairs a transaction with every history row of its
@@ -162,12 +162,12 @@ def terminal_city_profile(history: DataFrame) -> DataFrame:
     inside the list, so the rule reads this one row per terminal instead of
     multiplying transactions by history rows.
     """
-    by_from = Window.partitionBy("terminal_id").orderBy("effective_from")
+    by_from = Window.partitionBy(*by, "terminal_id").orderBy("effective_from")
     prev_city = F.lag("terminal_city").over(by_from)
     steps = history.select(
-        "terminal_id", "effective_from", "terminal_city",
+        *by, "terminal_id", "effective_from", "terminal_city",
         F.coalesce(prev_city != F.col("terminal_city"), F.lit(False)).cast("int").alias("change"))
-    return steps.groupBy("terminal_id").agg(
+    return steps.groupBy(*by, "terminal_id").agg(
         F.min_by("terminal_city", "effective_from").alias("first_city"),
         F.max_by("terminal_city", "effective_from").alias("last_city"),
         F.sum("change").cast("int").alias("inner_changes"),

@@ -16,7 +16,7 @@ def _facts(spark, data_dir):
 def _enriched(spark, data_dir):
     inp = load_inputs(spark, data_dir)
     profile = en.card_profile(inp.cards, inp.accounts, inp.clients)
-    return en.enrich_transactions(fa.clean_transactions(inp.txn_feed), profile)
+    return en.enrich_transactions(fa.clean_transactions(inp.txn_feed), profile, cards=inp.cards)
 
 
 def card_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:

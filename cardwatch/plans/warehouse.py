@@ -232,7 +232,7 @@ def read_summary(spark: SparkSession, wh: Warehouse, run_time: str) -> DataFrame
 def _rule_input(spark: SparkSession, wh: Warehouse, facts: DataFrame) -> DataFrame:
     clients, accounts, cards = master_inputs(spark, wh)
     profile = en.card_profile(cards, accounts, clients, blacklist=read_blacklist(spark, wh))
-    enriched = en.enrich_transactions(facts.drop("load_id", "txn_day"), profile)
+    enriched = en.enrich_transactions(facts.drop("load_id", "txn_day"), profile, cards=cards)
     city = te.terminal_city_profile(read_terminal_history(spark, wh))
     return ru.attach_city_profile(enriched, city)
 

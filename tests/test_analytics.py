@@ -101,3 +101,33 @@ def test_late_recompute_final_matches_report(spark, sf0001):
     total_final = sum(r.final_hits for r in rows)
     assert total_final == fraud.fraud_report(spark, sf0001).count()
     assert all(r.changed_hits == r.final_hits - r.initial_hits for r in rows)
+
+
+def test_late_recompute_day_runs_match_separate_runs(spark, sf0001):
+    """Each day's initial hits equal a run over exactly the files known by that day."""
+    from datetime import date, timedelta
+
+    from cardwatch.functions.parsing import date_from_file_name
+    from cardwatch.operators import blacklist as bl, enrich as en, facts as fa, rules as ru, terminals as te
+    from cardwatch.sources.tables import load_inputs
+    got = {(r.event_date, r.event_type): r.initial_hits
+           for r in analytics.late_reference_recompute(spark, sf0001).collect() if r.initial_hits}
+    inp = load_inputs(spark, sf0001)
+    expected = {}
+    for day in (date(2025, 3, 5), date(2025, 3, 17)):
+        known = F.col("file_date") <= F.lit(day)
+        feed = inp.txn_feed.withColumn("file_date", date_from_file_name("file_name")).filter(known).drop("file_date")
+        listings = inp.blacklist_feed.withColumn("file_date", date_from_file_name("file_name")).filter(known)
+        snaps = te.dated_snapshots(inp.terminal_snapshots).filter(F.col("effective_from") <= F.lit(day))
+        profile = en.card_profile(inp.cards, inp.accounts, inp.clients,
+                                  blacklist=bl.earliest_blacklist(listings.drop("file_date")))
+        rows = ru.attach_city_profile(en.enrich_transactions(fa.clean_transactions(feed), profile),
+                                      te.terminal_city_profile(te.terminal_history(snaps)))
+        for r in ru.rule_hits(rows, fraud.DEFAULT_RUN_TIME).filter(F.to_date("event_dt") == F.lit(day)).collect():
+            expected[(day, r.event_type)] = expected.get((day, r.event_type), 0) + 1
+        assert {k: v for k, v in got.items() if k[0] == day} == expected_for(expected, day)
+
+
+
+def expected_for(expected, day):
+    return {k: v for k, v in expected.items() if k[0] == day}
