@@ -138,9 +138,11 @@ def store_transaction_batch(staged: DataFrame, batch_id: int, wh: Warehouse) ->
 
 
 def ingest_transactions(spark: SparkSession, inbox: str, wh: Warehouse, files_per_batch: int | None = None,
-                        on_batch=None) -> None:
-    """Load every transaction file of ``inbox`` not loaded before (each file exactly once)."""
-    stream = text_files.stream_transaction_files(spark, inbox, files_per_batch=files_per_batch)
+                        on_batch=None, archive_dir: str | None = None) -> None:
+    """Load every transaction file of ``inbox`` not loaded before (each file exactly once);
+    optionally move loaded files to ``archive_dir``."""
+    stream = text_files.stream_transaction_files(spark, inbox, files_per_batch=files_per_batch,
+                                                 archive_dir=archive_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         store_transaction_batch(batch, batch_id, wh)

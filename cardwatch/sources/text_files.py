@@ -37,9 +37,16 @@ def read_transaction_files(spark: SparkSession, inbox: str, prefix: str = TXN_PR
 
 
 def stream_transaction_files(spark: SparkSession, inbox: str, prefix: str = TXN_PREFIX,
-                             files_per_batch: int | None = None) -> DataFrame:
-    """The same rows as a file stream: each new file is read once, tracked by the checkpoint."""
+                             files_per_batch: int | None = None, archive_dir: str | None = None) -> DataFrame:
+    """The same rows as a file stream: each new file is read once, tracked by the checkpoint.
+
+    With ``archive_dir`` Spark moves files it has committed into that folder
+    (it may keep the most recent batch's files in place for a while); the
+    checkpoint, not the move, is what guarantees each file loads once.
+    """
     reader = _options(spark.readStream, prefix)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return _staged(reader.csv(inbox))
