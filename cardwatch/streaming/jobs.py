@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql.types import StructType
 
 from cardwatch import schemas
 from cardwatch.operators import activity as ac, enrich as en, facts as fa, reports as rp, rules as ru
+from cardwatch.operators import terminals as te
 from cardwatch.plans import warehouse as whm
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.sources import text_files
@@ -157,35 +159,73 @@ def stream_sequence_rules(spark: SparkSession, inbox: str, wh: Warehouse, rules,
     Each micro-batch appends its typed rows to the day-partitioned fact store,
     which holds every passport's history. A new row can change the hits of its
     own day and, within the look-back, of the next day; exactly those event
-    days are recomputed from the fact partitions of the day and the hour
-    before, and their output partitions replaced. Replays after a restart
-    rewrite the same partitions.
+    days are recomputed in one job from the fact partitions of those days and
+    the hour before each, and written as the batch's version of those days.
+    A small manifest records which batch holds the current version of each
+    day, so a day whose hits vanished is replaced too. The static inputs (card
+    profile with blacklist dates, terminal city summary) are written once per
+    run instead of being rebuilt in every micro-batch. Replays after a restart
+    rewrite the same batch folders.
     """
     rules = tuple(rules)
     stream = text_files.stream_transaction_files(spark, inbox, files_per_batch=files_per_batch)
     out = wh.path("stream", name)
+    static = _write_static_rule_inputs(spark, wh, name)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         whm.store_transaction_batch(batch, batch_id, wh)
         new = whm.read_facts(spark, wh).filter(F.col("load_id") == batch_id)
         touched = new.select(F.explode(F.array(
             F.to_date("transaction_date"),
-            F.to_date(F.col("transaction_date") + F.lit(ru.CITY_WINDOW)))).alias("d")).distinct()
-        for (day,) in touched.collect():
-            _recompute_day(spark, wh, day, rules, run_time, f"{out}/event_date={day.isoformat()}")
+            F.to_date(F.col("transaction_date") + F.lit(ru.CITY_WINDOW)))).alias("event_date")).distinct()
+        days = [r.event_date for r in touched.collect()]
+        if not days:
+            return
+        lookback_days = sorted({d - timedelta(days=1) for d in days} | set(days))
+        facts = whm.read_facts(spark, wh).filter(F.col("txn_day").isin(lookback_days))
+        hits = ru.rule_hits(_static_rule_input(spark, static, facts), run_time, rules=rules)
+        rows = ru.report_rows(hits).withColumn("event_date", F.to_date("event_dt"))
+        rows.filter(F.col("event_date").isin(days)).write.mode("overwrite").partitionBy("event_date").parquet(
+            f"{out}/batch={batch_id}")
+        manifest = spark.createDataFrame([(d, batch_id) for d in days], "event_date date, batch long")
+        manifest.write.mode("overwrite").parquet(f"{out}_manifest/batch_id={batch_id}")
 
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", wh.checkpoint(f"stream_{name}"))
              .trigger(availableNow=True).start())
     _run_to_end(query)
-    return spark.read.schema(schemas.FRAUD_REPORT).parquet(out).select(*schemas.FRAUD_REPORT.fieldNames())
+    return current_day_versions(spark, out)
 
 
-def _recompute_day(spark, wh: Warehouse, day: date, rules, run_time: str, path: str) -> None:
-    start = F.lit(f"{day.isoformat()} 00:00:00").cast("timestamp_ntz")
-    facts = (whm.read_facts(spark, wh).filter(F.col("txn_day").isin(day - timedelta(days=1), day))
-             .filter(F.col("transaction_date") >= start - F.lit(ru.CITY_WINDOW)))
-    hits = ru.rule_hits(whm._rule_input(spark, wh, facts), run_time, rules=rules)
-    ru.report_rows(hits).filter(F.to_date("event_dt") == F.lit(day)).write.mode("overwrite").parquet(path)
+def current_day_versions(spark: SparkSession, out: str) -> DataFrame:
+    """Hits of each event day from the latest batch that recomputed it."""
+    schema = StructType(list(schemas.FRAUD_REPORT.fields)).add("batch", "long").add("event_date", "date")
+    try:
+        versions = spark.read.schema(schema).parquet(out)
+        manifest = spark.read.schema("event_date date, batch long").parquet(f"{out}_manifest")
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return spark.createDataFrame([], schemas.FRAUD_REPORT)
+        raise
+    current = manifest.groupBy("event_date").agg(F.max("batch").alias("batch"))
+    return versions.join(current, ["event_date", "batch"]).select(*schemas.FRAUD_REPORT.fieldNames())
+
+
+def _write_static_rule_inputs(spark: SparkSession, wh: Warehouse, name: str) -> dict:
+    """Card profile (with blacklist dates) and terminal city summary, written once for the stream."""
+    clients, accounts, cards = whm.master_inputs(spark, wh)
+    profile = en.card_profile(cards, accounts, clients, blacklist=whm.read_blacklist(spark, wh))
+    city = te.terminal_city_profile(whm.read_terminal_history(spark, wh))
+    paths = {"profile": wh.path("stream", f"{name}_static", "card_profile"),
+             "city": wh.path("stream", f"{name}_static", "terminal_city")}
+    profile.write.mode("overwrite").parquet(paths["profile"])
+    city.write.mode("overwrite").parquet(paths["city"])
+    return paths
+
+
+def _static_rule_input(spark: SparkSession, static: dict, facts: DataFrame) -> DataFrame:
+    profile = spark.read.parquet(static["profile"])
+    enriched = en.enrich_transactions(facts.drop("load_id", "txn_day"), profile, cards=profile)
+    return ru.attach_city_profile(enriched, spark.read.parquet(static["city"]))
 
 
 def stream_fraud_daily_counts(spark: SparkSession, inbox: str, wh: Warehouse, run_time: str,
