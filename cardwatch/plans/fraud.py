@@ -135,6 +135,11 @@ def common_point_of_compromise(spark: SparkSession, data_dir: str, run_time: str
     return rp.common_point_of_compromise(hits, fa.clean_transactions(inp.txn_feed), window_days=window_days)
 
 
+def fraud_rule_overlap(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
+    """Per day, transactions flagged by more than one rule, counted per combination of rules."""
+    return rp.rule_overlap(ru.rule_hits(rule_inputs(spark, data_dir), run_time))
+
+
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transactions whose card, account or client is unknown."""
     inp = load_inputs(spark, data_dir)
@@ -227,3 +232,9 @@ seq AS (
 )""", select="""
 SELECT event_dt, passport, fio, phone, 'diff_town' AS event_type, TIMESTAMP '{run_time}' AS report_dt FROM seq
 WHERE prev_city IS NOT NULL AND city IS NOT NULL AND prev_city <> city AND prev_dt > event_dt - INTERVAL 1 HOUR""")
+
+FRAUD_RULE_OVERLAP_SQL = _sql(*_FRAUD, select="""
+SELECT CAST(event_dt AS DATE) AS event_date, rules, count(*) AS transactions
+FROM (SELECT transaction_id, event_dt, card_num, list_sort(list_distinct(list(event_type))) AS rules
+      FROM hits GROUP BY transaction_id, event_dt, card_num)
+WHERE len(rules) >= 2 GROUP BY 1, 2""")

@@ -23,6 +23,7 @@ CASES = [
     (fraud.fraud_summary_by_city_day, fraud.FRAUD_SUMMARY_BY_CITY_DAY_SQL),
     (fraud.orphan_transactions, fraud.ORPHAN_TRANSACTIONS_SQL),
     (fraud.common_point_of_compromise, fraud.COMMON_POINT_OF_COMPROMISE_SQL),
+    (fraud.fraud_rule_overlap, fraud.FRAUD_RULE_OVERLAP_SQL),
 ]
 
 
