@@ -45,21 +45,15 @@ def terminal_history(snapshots: DataFrame, by: tuple = ()) -> DataFrame:
     """History dimension by the source's change rule.
 
     All closed rows stay; of the open rows only the earliest per terminal and
-    address (a null address counting as one value) is kept. The open rows are
-    reduced with a grouped ``min`` over a struct led by ``effective_from``,
-    which aggregates partially before the shuffle.
+    address (a null address counting as one value) is kept, so copies of a
+    kept open row count once. The ranking window's keys include the terminal,
+    so it reuses the change marks' partitioning: one shuffle for the whole
+    history.
     """
     marks = terminal_change_marks(snapshots, by)
-    closed = marks.filter(F.col("deleted_flg") == 1)
-    first_open = (marks.filter(F.col("deleted_flg") == 0)
-                  .groupBy(*by, "terminal_id", "terminal_address")
-                  .agg(F.min(F.struct("effective_from", "terminal_type", "terminal_city")).alias("m"))
-                  .select(*by, "terminal_id", F.col("m.terminal_type").alias("terminal_type"),
-                          F.col("m.terminal_city").alias("terminal_city"), "terminal_address",
-                          F.col("m.effective_from").alias("effective_from"),
-                          F.lit(OPEN_END).cast("date").alias("effective_to"),
-                          F.lit(0).cast("int").alias("deleted_flg")))
-    return closed.unionByName(first_open)
+    w = Window.partitionBy(*by, "terminal_id", "terminal_address", "deleted_flg").orderBy("effective_from")
+    ranked = marks.withColumn("_rank", F.row_number().over(w))
+    return ranked.filter((F.col("deleted_flg") == 1) | (F.col("_rank") == 1)).drop("_rank")
 
 
 def _distinct_days(snapshots: DataFrame) -> DataFrame:
