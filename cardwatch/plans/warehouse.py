@@ -203,6 +203,14 @@ def rebuild_dimensions(spark: SparkSession, wh: Warehouse) -> None:
     te.terminal_history(staged_t.drop("file_name", "load_id")).write.mode("overwrite").parquet(wh.terminal_history)
 
 
+def read_staged(spark: SparkSession, wh: Warehouse, feed: str) -> DataFrame:
+    """Raw staged rows of one feed (``transactions``, ``blacklist`` or ``terminals``) over all loads."""
+    path, schema = {"transactions": (wh.staging_transactions, STAGED_TXN_SCHEMA),
+                    "blacklist": (wh.staging_blacklist, STAGED_BLACKLIST_SCHEMA),
+                    "terminals": (wh.staging_terminals, STAGED_TERMINALS_SCHEMA)}[feed]
+    return _read(spark, path, schema)
+
+
 def read_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return _read(spark, wh.facts, FACTS_SCHEMA)
 
