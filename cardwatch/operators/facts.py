@@ -8,8 +8,6 @@ from cardwatch.functions.parsing import (
     amount_ok, date_from_file_name, money, parse_timestamp, rounded_amount,
 )
 
-FACT_COLUMNS = ["transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result",
-                "terminal", "file_name"]
 FEED_COLUMNS = ["transaction_id", "transaction_date", "amount", "card_num", "oper_type", "oper_result",
                 "terminal", "file_name"]
 

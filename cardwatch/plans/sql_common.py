@@ -7,8 +7,6 @@ for example, really pairs every transaction with every history row of its
 terminal. Tests run them with DuckDB over the same tables and compare.
 """
 
-RUN_TIME_SQL = "TIMESTAMP '{run_time}'"
-
 # Typed fact rows: valid timestamp layout and calendar time; amount null or a
 # number below 100,000,000 after rounding to cents, halves away from zero.
 FACTS = r"""
@@ -131,8 +129,6 @@ file_feed AS (
          nullif(oper_result, '') AS oper_result, nullif(terminal, '') AS terminal, file_name
   FROM txn_feed
 )"""
-
-ALL_FRAUD_CTES = with_ctes(FACTS, BLACKLIST, ENRICHED, HISTORY, RULE_HITS)
 REPORT_SELECT = ("SELECT event_dt, passport, fio, phone, event_type, TIMESTAMP '{run_time}' AS report_dt "
                  "FROM hits")
 

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
+
 
 from cardwatch import schemas
 from cardwatch.operators import blacklist as bl, enrich as en, facts as fa, reports as rp, rules as ru
