@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from cardwatch.session import checkpoint_root
+
 
 def _value_bucket(v: Column) -> Column:
     """Coarse, order-preserving bucket of a non-negative cent amount: digit count and
@@ -28,7 +30,11 @@ def exact_percentiles(df: DataFrame, group: str, value: str, quantiles: dict[str
     Values must be non-negative amounts.
     """
     vals = df.filter(F.col(value).isNotNull()).select(F.col(group).alias("g"), F.col(value).alias("v"))
-    per_value = vals.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c"))
+    # Counts per distinct value feed both the bucket totals and the search
+    # inside the target buckets; checkpointing them (to the shared checkpoint
+    # folder) scans the input once and cuts the lineage.
+    checkpoint_root(df.sparkSession)
+    per_value = vals.groupBy("g", "v").agg(F.count(F.lit(1)).alias("c")).checkpoint()
     per_value = per_value.withColumn("b", _value_bucket(F.col("v")))
     per_bucket = per_value.groupBy("g", "b").agg(F.sum("c").alias("bc"))
     w = Window.partitionBy("g").orderBy("b")
