@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardwatch.llm import decontamination, mixing, near_duplicates, personal_data, toxicity
+from cardwatch.llm import (decontamination, language, mixing, near_duplicates, personal_data, quality,
+                            toxicity)
 from cardwatch.llm.training import fold, labelled_sample
 from cardwatch.sources.tables import read_table
 
@@ -65,3 +66,23 @@ def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = [count(kind) for kind in personal_data.FORMATS]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_text(fixed), 256).alias("base_sha256"),
                         personal_data.span_text(F.col("spans")).alias("spans"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, to keep spam and debris out; every third fold is held out of the learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").filter((fold("doc_id", 3) != 1) & (F.col("quality") == 1))
+    good = labelled_sample(docs, labels, "quality", TRAINING_TEXTS)
+    listed = docs.filter(fold("doc_id", 3) != 1).select("doc_id", F.lit(0).alias("any"))
+    model = quality.learn_quality(good, labelled_sample(docs, listed, "any", 2 * TRAINING_TEXTS))
+    return quality.with_quality(docs, model, into="score").select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, to balance languages and drop texts without any."""
+    docs = read_table(spark, data_dir, "documents")
+    model = language.learn_language(docs.filter(fold("doc_id", 4) != 2))
+    found = language.with_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("language.name").alias("lang_pred"),
+                        F.col("language.score").alias("score"))
