@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from cardwatch.llm import (decontamination, language, mixing, near_duplicates, personal_data, quality,
-                            toxicity)
+from cardwatch.llm import (decontamination, language, mixing, near_duplicates, nearest_neighbours, page_text,
+                            personal_data, quality, toxicity)
 from cardwatch.llm.training import fold, labelled_sample
 from cardwatch.sources.tables import read_table
 
@@ -86,3 +86,15 @@ def document_language(spark: SparkSession, data_dir: str) -> DataFrame:
     found = language.with_language(docs.select("doc_id", "text"), model)
     return found.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), F.col("language.name").alias("lang_pred"),
                         F.col("language.score").alias("score"))
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one, to inspect and balance topics."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article text of each web page, as raw material for documents."""
+    pages = page_text.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), into="text")
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
