@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.llm import (decontamination, language, mixing, near_duplicates, nearest_neighbours, page_text,
-                            personal_data, quality, toxicity)
+                            personal_data, quality, repeated_passages, toxicity)
 from cardwatch.llm.training import fold, labelled_sample
 from cardwatch.sources.tables import read_table
 
@@ -98,3 +98,11 @@ def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of each web page, as raw material for documents."""
     pages = page_text.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), into="text")
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 200 bytes that the corpus repeats."""
+    docs = repeated_passages.without_repeats(read_table(spark, data_dir, "documents"), length=200)
+    n_removed = F.aggregate("removed", F.lit(0).cast("long"), lambda n, r: n + r["stop"] - r["start"])
+    return docs.select("doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("long").alias("n_spans"),
+                       F.sha2("kept", 256).alias("kept_sha256"))
