@@ -32,7 +32,7 @@ class Router:
         return z / z.sum(1, keepdims=True)
 
 
-def neighbour_graph(x: np.ndarray, k: int, block: int = 1000) -> np.ndarray:
+def neighbour_graph(x: np.ndarray, k: int, block: int = 250) -> np.ndarray:
     """The k nearest other rows of each row."""
     k, norm, out = min(k, len(x) - 1), (x ** 2).sum(1), []
     for at in range(0, len(x), block):
@@ -144,8 +144,10 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, part
         return df.select("vec_id", x.cast("array<double>").alias("embedding")).filter(
             F.col("vec_id").isNotNull() & x.isNotNull()).filter(fine)
 
-    rows = (usable(vectors).select("embedding").dropDuplicates().orderBy(F.xxhash64("embedding")).limit(sample).collect())
-    x = np.array([r["embedding"] for r in rows]) if rows else np.zeros((0, 1))
+    # Arrow keeps the sample as plain numbers on the driver, without an object for each.
+    chosen = (usable(vectors).select(F.col("embedding").cast("array<float>")).dropDuplicates()
+              .orderBy(F.xxhash64("embedding")).limit(sample).toArrow().column(0).combine_chunks())
+    x = chosen.flatten().to_numpy().reshape(len(chosen), -1) if len(chosen) else np.zeros((0, 1), np.float32)
     router = fit_router(x, parts)
 
     def routed(df: DataFrame, most: float) -> DataFrame:
