@@ -38,7 +38,7 @@ def neighbour_graph(x: np.ndarray, k: int, block: int = 250) -> np.ndarray:
     for at in range(0, len(x), block):
         far = norm[None, :] - 2 * x[at:at + block] @ x.T
         far[np.arange(len(far)), np.arange(at, at + len(far))] = np.inf
-        out.append(np.argpartition(far, k - 1, 1)[:, :k] if k else np.zeros((len(far), 0), int))
+        out.append(np.argpartition(far, k - 1, 1)[:, :k].copy() if k else np.zeros((len(far), 0), int))
     return np.concatenate(out)
 
 
