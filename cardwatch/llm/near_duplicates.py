@@ -12,6 +12,7 @@ and probes is smallest.
 from __future__ import annotations
 
 from itertools import combinations, repeat
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -101,7 +102,8 @@ def plan_probes(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int]
     -1 skips a group. For each number of groups, dynamic programming shares the
     sum out by the expected number of candidate pairs and probes.
     """
-    share = np.diag(both) / max(n, 1)
+    n = max(n, 2)
+    share = np.diag(both) / n
     best = (np.inf, [])
     for groups in range(1, distance + 3):
         parts = group_bits(n, both, groups)
@@ -112,7 +114,7 @@ def plan_probes(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int]
             step: dict[int, tuple[float, list[int]]] = {}
             for spent, (cost, chosen) in table.items():
                 for t in range(-1, min(distance, 2) + 1):
-                    probes = sum(len(list(combinations(range(len(part)), k))) for k in range(t + 1))
+                    probes = sum(comb(len(part), k) for k in range(t + 1))
                     more = cost + (n * probes + n * n / 2 * near[t] if t >= 0 else 0)
                     if spent + t not in step or more < step[spent + t][0]:
                         step[spent + t] = (more, [*chosen, t])
@@ -122,17 +124,31 @@ def plan_probes(n: int, both: np.ndarray, distance: int) -> list[tuple[list[int]
     return best[1]
 
 
+def _masks(width: int, threshold: int) -> list[int]:
+    """All ways to flip at most ``threshold`` of ``width`` bits."""
+    return [sum(1 << j for j in flip) for t in range(threshold + 1) for flip in combinations(range(width), t)]
+
+
+def _flipped(group: int):
+    return lambda mask: F.struct(F.lit(group).alias("group"), F.col(f"v{group}").bitwiseXOR(
+        mask.cast("long")).alias("value"))
+
+
 def linked_fingerprints(prints: DataFrame, distance: int = 3) -> DataFrame:
     """Pairs (``a`` < ``b``) of different fingerprints in column ``fp`` at most ``distance`` bits apart."""
     n, both = bit_statistics(prints)
-    index, probe = [], []
-    for k, (bits, threshold) in enumerate(plan_probes(n, both, distance)):
-        value = sum(F.shiftleft(F.shiftrightunsigned("fp", b).bitwiseAND(F.lit(1)), j) for j, b in enumerate(bits))
-        masks = [sum(1 << j for j in flip) for t in range(threshold + 1) for flip in combinations(range(len(bits)), t)]
-        index.append(F.struct(F.lit(k).alias("group"), value.alias("value")))
-        probe += [F.struct(F.lit(k).alias("group"), value.bitwiseXOR(F.lit(m)).alias("value")) for m in masks]
-    known = prints.select(F.col("fp").alias("a"), F.explode(F.array(*index)).alias("key")).select("a", "key.*")
-    asked = prints.select(F.col("fp").alias("b"), F.explode(F.array(*probe)).alias("key")).select("b", "key.*")
+    plan = plan_probes(n, both, distance)
+    # The bits of each group, gathered to one number, are computed once per fingerprint.
+    values = prints.select("fp", *(
+        sum(F.shiftleft(F.shiftrightunsigned("fp", b).bitwiseAND(F.lit(1)), j) for j, b in enumerate(bits)).alias(f"v{k}")
+        for k, (bits, _) in enumerate(plan)))
+
+    def keys(name: str, near: bool) -> DataFrame:
+        lists = [F.transform(F.lit(_masks(len(bits), threshold if near else 0)), _flipped(k))
+                 for k, (bits, threshold) in enumerate(plan)]
+        return values.select(F.col("fp").alias(name), F.explode(F.concat(*lists)).alias("key")).select(name, "key.*")
+
+    known, asked = keys("a", False), keys("b", True)
     return (known.join(asked, ["group", "value"])
             .filter((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= distance))
             .select("a", "b").distinct())

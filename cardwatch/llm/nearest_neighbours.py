@@ -141,7 +141,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, part
     def usable(df: DataFrame) -> DataFrame:
         x = F.col("embedding")
         fine = F.forall(x, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists(x, lambda v: v != 0)
-        return df.select("vec_id", x.cast("array<double>").alias("embedding")).filter(
+        return df.select(F.col("vec_id").cast("long").alias("vec_id"), x.cast("array<double>").alias("embedding")).filter(
             F.col("vec_id").isNotNull() & x.isNotNull()).filter(fine)
 
     # Arrow keeps the sample as plain numbers on the driver, without an object for each.

@@ -78,10 +78,10 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     """Share of good texts among the mixed ones, from margins of texts that trained no classifier.
 
     Above a high margin nearly all texts are good, so there the mixed texts are
-    as frequent as the good ones times their share. The smallest such ratio counts.
+    as frequent as the good ones times their share. The median over several margins counts.
     """
-    cuts = np.quantile(good, np.linspace(0.05, 0.6, 12))
-    return float(np.clip(min((mixed >= c).mean() / (good >= c).mean() for c in cuts), 0.05, 0.98))
+    cuts = np.quantile(good, np.linspace(0.05, 0.5, 10))
+    return float(np.clip(np.median([(mixed >= c).mean() / (good >= c).mean() for c in cuts]), 0.05, 0.98))
 
 
 def fit_quality(good: np.ndarray, mixed: np.ndarray, hidden: int = 16, steps: int = 3000, seed: int = 5) -> QualityModel:
@@ -89,6 +89,8 @@ def fit_quality(good: np.ndarray, mixed: np.ndarray, hidden: int = 16, steps: in
     if not len(good) or not len(mixed):
         size = N_FEATURES
         return QualityModel(np.zeros(size), np.ones(size), (np.zeros((size, 1)), np.zeros(1), np.zeros(1), np.zeros(1)), 0.5)
+    rng = np.random.default_rng(seed)
+    good, mixed = rng.permutation(good), rng.permutation(mixed)
     centre, spread = np.median(mixed, 0), mixed.std(0) + 1e-3
     scale = lambda x: np.clip((x - centre) / spread, -8, 8)
     first = QualityModel(centre, spread, _train(scale(good[::2]), scale(mixed[::2]), 0.5, hidden, steps // 3, seed), 0.5)
