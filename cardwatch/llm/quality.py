@@ -78,10 +78,11 @@ def estimate_prior(good: np.ndarray, mixed: np.ndarray) -> float:
     """Share of good texts among the mixed ones, from margins of texts that trained no classifier.
 
     Above a high margin nearly all texts are good, so there the mixed texts are
-    as frequent as the good ones times their share. The median over several margins counts.
+    as frequent as the good ones times their share. The smallest ratio counts:
+    too small a share costs less than one so large that nothing is left for bad texts.
     """
     cuts = np.quantile(good, np.linspace(0.05, 0.5, 10))
-    return float(np.clip(np.median([(mixed >= c).mean() / (good >= c).mean() for c in cuts]), 0.05, 0.98))
+    return float(np.clip(min((mixed >= c).mean() / (good >= c).mean() for c in cuts), 0.05, 0.98))
 
 
 def fit_quality(good: np.ndarray, mixed: np.ndarray, hidden: int = 16, steps: int = 3000, seed: int = 5) -> QualityModel:
