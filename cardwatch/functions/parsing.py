@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 # Layout of a valid transaction timestamp: YYYY-MM-DD HH:MM:SS, whole seconds.
-TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIMESTAMP_LAYOUT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 # A valid amount: digits, optionally one decimal comma or point followed by digits.
-AMOUNT_LAYOUT = r"^ *[0-9]+([.,][0-9]+)? *$"
+AMOUNT_LAYOUT = r"^ *[0-9]+([.,][0-9]+)? *\z"
 # The digits of a valid amount up to the third fraction digit, after a decimal comma became a point.
 AMOUNT_CUT = r"^ *([0-9]+(\.[0-9]{0,3})?)"
 # Amounts must stay below this many roubles after rounding to cents.
@@ -66,8 +66,8 @@ def money(rounded: Column) -> Column:
 
 
 def date_from_file_name(c) -> Column:
-    """The DDMMYYYY date after the last underscore of a file name; null if it is no valid date."""
-    digits = F.regexp_extract(F.substring_index(_col(c), "_", -1), r"^([0-9]{8})", 1)
+    """The DDMMYYYY date between a file name's last underscore and its extension; null if it is no valid date."""
+    digits = F.regexp_extract(F.substring_index(_col(c), "_", -1), r"^([0-9]{8})\.[A-Za-z]+\z", 1)
     return F.when(digits != "", F.try_to_date(digits, "ddMMyyyy"))
 
 

@@ -30,31 +30,14 @@ def card_profile(cards: DataFrame, accounts: DataFrame, clients: DataFrame,
     return profile
 
 
-# Largest card profile (rows) that is broadcast to the fact join. A profile row
-# is a card with its account, client, names and dates: well under 200 bytes.
-BROADCAST_PROFILE_ROWS = 1_000_000
-
-
-def small_enough_to_broadcast(bound: DataFrame, max_rows: int) -> bool:
-    """True when ``bound`` (a table whose row count bounds the side to broadcast) has at most
-    ``max_rows`` rows. Counting a Parquet table reads only its footers."""
-    return bound.limit(max_rows + 1).count() <= max_rows
-
-
-def enrich_transactions(facts: DataFrame, profile: DataFrame, cards: DataFrame | None = None,
-                        broadcast_rows: int = BROADCAST_PROFILE_ROWS, keep: tuple = ()) -> DataFrame:
+def enrich_transactions(facts: DataFrame, profile: DataFrame, keep: tuple = ()) -> DataFrame:
     """Fact rows joined to their card profile by exact card number; unknown cards drop out.
 
-    The profile has at most one row per card of the card master (all joins
-    behind it are on unique keys). When ``cards`` is given and holds at most
-    ``broadcast_rows`` cards, the profile is broadcast and the facts are never
-    shuffled for this join. Otherwise both sides shuffle on the card number
-    and adaptive execution splits the partition of a hot card. ``keep``
-    names extra fact columns to carry along.
+    Spark picks the join: it broadcasts a profile known to be small, and
+    otherwise shuffles both sides on the card number and splits the partition
+    of a hot card. ``keep`` names extra fact columns to carry along.
     """
     extra = [c for c in ("entry_dt",) if c in profile.columns]
-    if cards is not None and small_enough_to_broadcast(cards, broadcast_rows):
-        profile = F.broadcast(profile)
     joined = facts.join(profile, "card_num")
     return joined.select(
         *keep, "transaction_id", F.col("transaction_date").alias("event_dt"), "amount", "oper_type", "oper_result",

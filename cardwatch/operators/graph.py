@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from cardwatch.operators.components import connected_components
 from cardwatch.session import checkpoint_root
 
 
@@ -22,33 +23,19 @@ def client_links(clients: DataFrame) -> DataFrame:
     return by_passport.unionByName(by_phone)
 
 
-def connected_groups(clients: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Connected components of clients linked by a shared passport or phone.
+def connected_groups(clients: DataFrame) -> DataFrame:
+    """Clients linked by a shared passport or phone, directly or over any number of others.
 
-    Minimum-label propagation: each round every key takes the smallest label
-    among its clients, then every client the smallest label among its keys.
-    Labels only decrease, and when a round changes nothing each group carries
-    its smallest client ID. Grouped ``min`` aggregates partially, so a key
-    shared by a huge number of clients is reduced inside each map task.
+    ``group_id`` is the group's smallest client ID. The passes grow with the
+    logarithm of the longest chain, and a key shared by a huge number of
+    clients is reduced inside each map task.
     """
-    checkpoint_root(clients.sparkSession)
-    links = client_links(clients).checkpoint()
-    labels = clients.select("client_id", F.col("client_id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "client_id").groupBy("key").agg(F.min("label").alias("key_label"))
-        reached = links.join(key_label, "key").groupBy("client_id").agg(F.min("key_label").alias("reached"))
-        step = (labels.join(reached, "client_id", "left")
-                .select("client_id", F.col("label").alias("old"),
-                        F.least("label", F.coalesce("reached", "label")).alias("label"))
-                .checkpoint())
-        changed = step.filter(F.col("label") != F.col("old")).count()
-        labels = step.select("client_id", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"client groups did not settle in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    return labels.join(sizes, "label").select("client_id", F.col("label").alias("group_id"), "group_size")
+    links = client_links(clients).withColumn("client", F.concat(F.lit("client:"), "client_id"))
+    found = connected_components(links, "client", "key").withColumnRenamed("node", "client")
+    ids = clients.select("client_id", F.concat(F.lit("client:"), "client_id").alias("client")).join(found, "client", "left")
+    ids = ids.select("client_id", F.coalesce("component", "client").alias("component"))
+    groups = ids.groupBy("component").agg(F.min("client_id").alias("group_id"), F.count(F.lit(1)).alias("group_size"))
+    return ids.join(groups, "component").select("client_id", "group_id", "group_size")
 
 
 def card_terminal_edges(facts: DataFrame) -> DataFrame:
@@ -58,7 +45,7 @@ def card_terminal_edges(facts: DataFrame) -> DataFrame:
 
 
 def spread_risk(edges: DataFrame, seeds: DataFrame, restart: float = 0.5, tolerance: float = 1e-6,
-                max_rounds: int = 100) -> DataFrame:
+                max_rounds: int = 1000) -> DataFrame:
     """Spread risk from seed cards over the card-terminal graph until it settles.
 
     A terminal's risk is the weighted mean risk of the cards used there; a
@@ -90,6 +77,8 @@ def spread_risk(edges: DataFrame, seeds: DataFrame, restart: float = 0.5, tolera
         scores = step.select("card_num", "seed", "risk")
         if delta < tolerance:
             break
+    else:
+        raise RuntimeError(f"risk did not settle within {tolerance} in {max_rounds} rounds")
     term_risk = (edges.join(scores.select("card_num", "risk"), "card_num")
                  .groupBy("terminal").agg((F.sum(F.col("w") * F.col("risk")) / F.sum("w")).alias("risk")))
     card_rows = scores.select(F.lit("card").alias("node_type"), F.col("card_num").alias("node_id"), "risk",

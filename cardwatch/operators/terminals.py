@@ -31,7 +31,7 @@ def terminal_change_marks(snapshots: DataFrame, by: tuple = ()) -> DataFrame:
     compared.
     """
     dated = dated_snapshots(snapshots)
-    by_terminal = Window.partitionBy("terminal_id").orderBy("effective_from")
+    by_terminal = Window.partitionBy(*by, "terminal_id").orderBy("effective_from")
     next_address = F.lead("terminal_address").over(by_terminal)
     is_open = next_address.isNull() | F.coalesce(next_address == F.col("terminal_address"), F.lit(False))
     return dated.select(

@@ -34,7 +34,7 @@ def enrich_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed transactions with card, account and client attached."""
     inp = load_inputs(spark, data_dir)
     profile = en.card_profile(inp.cards, inp.accounts, inp.clients)
-    return en.enrich_transactions(fa.clean_transactions(inp.txn_feed), profile, cards=inp.cards).select(
+    return en.enrich_transactions(fa.clean_transactions(inp.txn_feed), profile).select(
         *en.ENRICHED_COLUMNS)
 
 
@@ -43,7 +43,7 @@ def rule_inputs(spark: SparkSession, data_dir: str, point_in_time: bool = False)
     inp = load_inputs(spark, data_dir)
     listed = bl.earliest_blacklist(inp.blacklist_feed)
     profile = en.card_profile(inp.cards, inp.accounts, inp.clients, blacklist=listed)
-    enriched = en.enrich_transactions(fa.clean_transactions(inp.txn_feed), profile, cards=inp.cards)
+    enriched = en.enrich_transactions(fa.clean_transactions(inp.txn_feed), profile)
     if point_in_time:
         return ru.attach_point_in_time_city(enriched, te.terminal_history_scd2(inp.terminal_snapshots))
     city = te.terminal_city_profile(te.terminal_history(inp.terminal_snapshots))

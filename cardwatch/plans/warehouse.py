@@ -94,6 +94,8 @@ def _with(schema: StructType, *fields: StructField) -> StructType:
 
 
 LOAD_ID = StructField("load_id", LongType(), True)
+# Loads from stored tables; file batches count from 0, so neither replaces the other.
+TABLE_LOAD = -1
 FACTS_SCHEMA = _with(schemas.FACT_TRANSACTION, LOAD_ID, StructField("txn_day", DateType(), True))
 QUARANTINE_SCHEMA = _with(schemas.TXN_STAGING, StructField("reason", StringType(), True), LOAD_ID)
 STAGED_TXN_SCHEMA = _with(schemas.TXN_STAGING, LOAD_ID)
@@ -242,7 +244,7 @@ def read_summary(spark: SparkSession, wh: Warehouse, run_time: str) -> DataFrame
 def _rule_input(spark: SparkSession, wh: Warehouse, facts: DataFrame) -> DataFrame:
     clients, accounts, cards = master_inputs(spark, wh)
     profile = en.card_profile(cards, accounts, clients, blacklist=read_blacklist(spark, wh))
-    enriched = en.enrich_transactions(facts.drop("load_id", "txn_day"), profile, cards=cards)
+    enriched = en.enrich_transactions(facts.drop("load_id", "txn_day"), profile)
     city = te.terminal_city_profile(read_terminal_history(spark, wh))
     return ru.attach_city_profile(enriched, city)
 
@@ -323,7 +325,7 @@ def load_master_tables_job(spark: SparkSession, data_dir: str, root: str | None
     return counted[0].unionByName(counted[1]).unionByName(counted[2])
 
 
-def load_reference_tables(spark: SparkSession, inputs: Inputs, wh: Warehouse, load_id: int = 0) -> None:
+def load_reference_tables(spark: SparkSession, inputs: Inputs, wh: Warehouse, load_id: int = TABLE_LOAD) -> None:
     """Load masters and the staged blacklist and snapshot tables, then rebuild both dimensions."""
     inputs.blacklist_feed.write.mode("overwrite").parquet(f"{wh.staging_blacklist}/load_id={load_id}")
     snaps = te.dated_snapshots(inputs.terminal_snapshots)
@@ -333,7 +335,7 @@ def load_reference_tables(spark: SparkSession, inputs: Inputs, wh: Warehouse, lo
     rebuild_dimensions(spark, wh)
 
 
-def load_tables(spark: SparkSession, inputs: Inputs, wh: Warehouse, load_id: int = 0) -> None:
+def load_tables(spark: SparkSession, inputs: Inputs, wh: Warehouse, load_id: int = TABLE_LOAD) -> None:
     """Load already-staged feed tables (not files) as one batch: facts by day, dimensions, masters."""
     store_transaction_batch(inputs.txn_feed.withColumn("transaction_id", F.col("transaction_id").cast("string")),
                             load_id, wh)

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from cardwatch import schemas
 
 TXN_PREFIX = "transactions"
+# Streams skip files much older than the newest one unless told otherwise; a late delivery must still load.
+ANY_AGE = "36500d"
 
 
 def _txn_text_schema():
@@ -44,7 +46,7 @@ def stream_transaction_files(spark: SparkSession, inbox: str, prefix: str = TXN_
     (it may keep the most recent batch's files in place for a while); the
     checkpoint, not the move, is what guarantees each file loads once.
     """
-    reader = _options(spark.readStream, prefix)
+    reader = _options(spark.readStream, prefix).option("maxFileAge", ANY_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if archive_dir:

@@ -171,10 +171,12 @@ def stream_sequence_rules(spark: SparkSession, inbox: str, wh: Warehouse, rules,
     stream = text_files.stream_transaction_files(spark, inbox, files_per_batch=files_per_batch)
     out = wh.path("stream", name)
     static = _write_static_rule_inputs(spark, wh, name)
+    # Every stream numbers its batches from 0, so each keeps its rows in a store of its own.
+    store = whm.Warehouse(wh.path("stream", f"{name}_store"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        whm.store_transaction_batch(batch, batch_id, wh)
-        new = whm.read_facts(spark, wh).filter(F.col("load_id") == batch_id)
+        whm.store_transaction_batch(batch, batch_id, store)
+        new = whm.read_facts(spark, store).filter(F.col("load_id") == batch_id)
         touched = new.select(F.explode(F.array(
             F.to_date("transaction_date"),
             F.to_date(F.col("transaction_date") + F.lit(ru.CITY_WINDOW)))).alias("event_date")).distinct()
@@ -182,7 +184,7 @@ def stream_sequence_rules(spark: SparkSession, inbox: str, wh: Warehouse, rules,
         if not days:
             return
         lookback_days = sorted({d - timedelta(days=1) for d in days} | set(days))
-        facts = whm.read_facts(spark, wh).filter(F.col("txn_day").isin(lookback_days))
+        facts = whm.read_facts(spark, store).filter(F.col("txn_day").isin(lookback_days))
         hits = ru.rule_hits(_static_rule_input(spark, static, facts), run_time, rules=rules)
         rows = ru.report_rows(hits).withColumn("event_date", F.to_date("event_dt"))
         rows.filter(F.col("event_date").isin(days)).write.mode("overwrite").partitionBy("event_date").parquet(
@@ -224,7 +226,7 @@ def _write_static_rule_inputs(spark: SparkSession, wh: Warehouse, name: str) ->
 
 def _static_rule_input(spark: SparkSession, static: dict, facts: DataFrame) -> DataFrame:
     profile = spark.read.parquet(static["profile"])
-    enriched = en.enrich_transactions(facts.drop("load_id", "txn_day"), profile, cards=profile)
+    enriched = en.enrich_transactions(facts.drop("load_id", "txn_day"), profile)
     return ru.attach_city_profile(enriched, spark.read.parquet(static["city"]))
 
 

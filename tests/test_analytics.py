@@ -96,7 +96,7 @@ def test_fraud_model_held_out_auc(spark, sf001):
 
 
 def test_late_recompute_final_matches_report(spark, sf0001):
-    out = analytics.late_reference_recompute(spark, sf0001, days=30)
+    out = analytics.late_reference_recompute(spark, sf0001)
     rows = out.collect()
     total_final = sum(r.final_hits for r in rows)
     assert total_final == fraud.fraud_report(spark, sf0001).count()
