@@ -17,7 +17,7 @@ then partitioned by (passport, bucket).
 
 The different-city rule pairs each transaction with every history row of its
 terminal. Instead of materialising those pairs it reads a per-terminal summary
-(first city, last city, changes inside the list), which gives the same hits.
+(first row's date, first city, last city, changes inside the list), which gives the same hits.
 """
 
 from __future__ import annotations
@@ -49,9 +49,9 @@ HIT_COLUMNS = ["transaction_id", "event_dt", "passport", "card_num", "terminal",
                "event_type", "fio", "phone", "report_dt"]
 
 
-def _event_micros() -> Column:
-    """Microseconds since 1970 of ``event_dt``, computed from its calendar fields (no time zone)."""
-    ts = F.col("event_dt")
+def micros(column: str) -> Column:
+    """Microseconds since 1970 of a ``timestamp_ntz``, computed from its calendar fields (no time zone)."""
+    ts = F.col(column)
     days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
     minutes = (days * 24 + F.hour(ts)) * 60 + F.minute(ts)
     return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
@@ -64,9 +64,9 @@ def split_by_time(rows: DataFrame, lookback: timedelta, split: timedelta = DEFAU
     reach = int(lookback.total_seconds() * 1_000_000)
     if reach > width:
         raise ValueError("the time split must be at least as long as the look-back")
-    micros = _event_micros()
-    own = F.floor(micros / F.lit(width))
-    near_end = (own + 1) * F.lit(width) - micros <= F.lit(reach)
+    at = micros("event_dt")
+    own = F.floor(at / F.lit(width))
+    near_end = (own + 1) * F.lit(width) - at <= F.lit(reach)
     copies = F.when(near_end, F.array(F.struct(own.alias("b"), F.lit(False).alias("c")),
                                       F.struct((own + 1).alias("b"), F.lit(True).alias("c"))))\
               .otherwise(F.array(F.struct(own.alias("b"), F.lit(False).alias("c"))))
@@ -76,7 +76,8 @@ def split_by_time(rows: DataFrame, lookback: timedelta, split: timedelta = DEFAU
 
 def attach_city_profile(enriched: DataFrame, profile: DataFrame, by: tuple = ()) -> DataFrame:
     """Left-join the per-terminal city summary; unknown terminals get null cities."""
-    slim = profile.select(*by, F.col("terminal_id").alias("terminal"), "first_city", "last_city", "inner_changes")
+    slim = profile.select(*by, F.col("terminal_id").alias("terminal"), "first_from", "first_city", "last_city",
+                          "inner_changes")
     return enriched.join(slim, [*by, "terminal"], "left")
 
 
@@ -92,7 +93,7 @@ def attach_point_in_time_city(enriched: DataFrame, scd2: DataFrame) -> DataFrame
     cond = (F.col("terminal") == F.col("_tid")) & (F.col("_from") <= day) & (day <= F.col("_to"))
     joined = enriched.join(intervals, cond, "left")
     return (joined.withColumn("first_city", F.col("_city")).withColumn("last_city", F.col("_city"))
-            .withColumn("inner_changes", F.lit(0)).drop("_tid", "_from", "_to", "_city"))
+            .withColumn("inner_changes", F.lit(0)).withColumn("first_from", F.lit(None).cast("date")).drop("_tid", "_from", "_to", "_city"))
 
 
 def _passport_flag(day: Column) -> Column:
@@ -112,8 +113,8 @@ def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: Da
 
     ``enriched`` comes from :func:`cardwatch.operators.enrich.enrich_transactions`.
     The passport rule needs ``entry_dt`` on it or a ``blacklist``; the
-    different-city rule needs ``first_city``/``last_city``/``inner_changes`` on
-    it or a ``city_profile``. Rules evaluate in a single pass: row rules as
+    different-city rule needs the columns of :func:`attach_city_profile` on it
+    or a ``city_profile``. Rules evaluate in a single pass: row rules as
     plain predicates, sequence rules over one shared window. ``by`` names
     extra columns that split the rows into independent evaluations (kept in
     the output).
@@ -139,18 +140,18 @@ def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: Da
         flags["hit_account"] = _account_flag(day)
     sequence = DIFFERENT_CITY in rules or AMOUNT_GUESSING in rules
     if DIFFERENT_CITY in rules:
-        carry += ["first_city", "last_city", "inner_changes"]
+        carry += ["first_from", "first_city", "last_city", "inner_changes"]
     rows = rows.select(*carry, *[v.alias(k) for k, v in flags.items()])
 
     if sequence:
         lookback = max(city_window if DIFFERENT_CITY in rules else timedelta(0),
                        guess_window if AMOUNT_GUESSING in rules else timedelta(0))
         rows = split_by_time(rows, lookback, split)
-        w = Window.partitionBy(*by, "passport", "bucket").orderBy(*sequence_order())
+        w = Window.partitionBy(*by, "passport", "bucket")
         if DIFFERENT_CITY in rules:
-            rows = rows.withColumn("city_hits", _city_hits(w, city_window))
+            rows = rows.withColumn("city_hits", _city_hits(w.orderBy(*_in_order(CITY_TIES)), city_window))
         if AMOUNT_GUESSING in rules:
-            rows = rows.withColumn("hit_guess", _guess_flag(w, guess_window))
+            rows = rows.withColumn("hit_guess", _guess_flag(w.orderBy(*_in_order(GUESS_TIES)), guess_window))
         rows = rows.filter(~F.col("is_context"))
 
     empty = F.array().cast("array<string>")
@@ -170,26 +171,28 @@ def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: Da
 
 
 # Rows of one passport are read in time order, then by transaction ID as text.
-# Re-deliveries of an ID whose content differs (say, one copy lost its amount)
-# tie on both; the remaining keys order them deterministically, nulls last.
-TIE_BREAK = ("terminal", "card_num", "amount", "oper_result")
+# Deliveries of one ID whose content differs (say, one lost its amount) tie on
+# both; these further keys order them, nulls last. Cities follow the terminals'
+# history first.
+CITY_TIES = ("first_from", "terminal", "card_num")
+GUESS_TIES = ("terminal", "card_num", "amount", "oper_result")
 
 
-def sequence_order() -> list[Column]:
-    return [F.col("event_dt"), F.col("transaction_id")] + [F.col(c).asc_nulls_last() for c in TIE_BREAK]
+def _in_order(ties: tuple) -> list[Column]:
+    return [F.col("event_dt"), F.col("transaction_id")] + [F.col(c).asc_nulls_last() for c in ties]
 
 
 def _city_hits(w: Window, within: timedelta) -> Column:
     """Different-city hits of a row: changes inside its terminal's city list, plus one when
     the previous row's last city differs from this row's first city within the hour.
 
-    Copies of a transaction sort next to each other; their pairs interleave
-    with equal cities, so only the first copy can produce hits. A row is a
-    copy of the previous one when all ordering keys are equal.
+    Deliveries of a transaction at one terminal sort next to each other; their
+    pairs interleave with equal cities, so only the first can produce hits,
+    even where card, amount or result differ.
     """
     prev_dt = F.lag("event_dt").over(w)
     repeat = F.coalesce(prev_dt == F.col("event_dt"), F.lit(False))
-    for c in ("transaction_id",) + TIE_BREAK:
+    for c in ("transaction_id", "terminal"):
         repeat = repeat & F.lag(c).over(w).eqNullSafe(F.col(c))
     prev_city = F.lag("last_city").over(w)
     boundary = F.coalesce(

@@ -152,8 +152,8 @@ def terminal_city_profile(history: DataFrame, by: tuple = ()) -> DataFrame:
 
     The different-city rule pairs a transaction with every history row of its
     terminal, ordered by ``effective_from``. Those pairs only matter through
-    the first city, the last city and the number of adjacent city changes
-    inside the list, so the rule reads this one row per terminal instead of
+    the first date and city, the last city and the number of adjacent city
+    changes inside the list, so the rule reads this one row per terminal instead of
     multiplying transactions by history rows.
     """
     by_from = Window.partitionBy(*by, "terminal_id").orderBy("effective_from")
@@ -162,6 +162,7 @@ def terminal_city_profile(history: DataFrame, by: tuple = ()) -> DataFrame:
         *by, "terminal_id", "effective_from", "terminal_city",
         F.coalesce(prev_city != F.col("terminal_city"), F.lit(False)).cast("int").alias("change"))
     return steps.groupBy(*by, "terminal_id").agg(
+        F.min("effective_from").alias("first_from"),
         F.min_by("terminal_city", "effective_from").alias("first_city"),
         F.max_by("terminal_city", "effective_from").alias("last_city"),
         F.sum("change").cast("int").alias("inner_changes"),

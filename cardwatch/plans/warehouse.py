@@ -19,8 +19,8 @@ interrupted before its commit is replayed with the same files and batch ID.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-from datetime import date, timedelta
+from dataclasses import dataclass, replace
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
@@ -147,16 +147,17 @@ def ingest_transactions(spark: SparkSession, inbox: str, wh: Warehouse, files_pe
                                                  archive_dir=archive_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_transaction_batch(batch, batch_id, wh)
+        store_transaction_batch(text_files.parse_lines(batch), batch_id, wh)
         if on_batch is not None:
             on_batch("transactions", batch_id)
 
     _stream_once(stream, wh.checkpoint("transactions"), handle)
 
 
-def ingest_blacklist(spark: SparkSession, inbox: str, wh: Warehouse, on_batch=None) -> None:
-    """Load every blacklist workbook of ``inbox`` not loaded before."""
-    stream = workbooks.stream_workbooks(spark, inbox, workbooks.BLACKLIST_PREFIX)
+def ingest_blacklist(spark: SparkSession, inbox: str, wh: Warehouse, on_batch=None,
+                     archive_dir: str | None = None) -> None:
+    """Load every blacklist workbook of ``inbox`` not loaded before; optionally archive loaded files."""
+    stream = workbooks.stream_workbooks(spark, inbox, workbooks.BLACKLIST_PREFIX, archive_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         workbooks.decode_blacklist(batch).write.mode("overwrite").parquet(
@@ -167,9 +168,10 @@ def ingest_blacklist(spark: SparkSession, inbox: str, wh: Warehouse, on_batch=No
     _stream_once(stream, wh.checkpoint("blacklist"), handle)
 
 
-def ingest_terminals(spark: SparkSession, inbox: str, wh: Warehouse, on_batch=None) -> None:
-    """Load every terminal snapshot workbook of ``inbox`` not loaded before."""
-    stream = workbooks.stream_workbooks(spark, inbox, workbooks.TERMINALS_PREFIX)
+def ingest_terminals(spark: SparkSession, inbox: str, wh: Warehouse, on_batch=None,
+                     archive_dir: str | None = None) -> None:
+    """Load every terminal snapshot workbook of ``inbox`` not loaded before; optionally archive loaded files."""
+    stream = workbooks.stream_workbooks(spark, inbox, workbooks.TERMINALS_PREFIX, archive_dir)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         workbooks.decode_terminals(batch).write.mode("overwrite").parquet(
@@ -280,10 +282,11 @@ def write_report_for_day(spark: SparkSession, wh: Warehouse, day: date, run_time
 
 
 def run(spark: SparkSession, inbox: str, wh: Warehouse, masters: Inputs, run_time: str,
-        files_per_batch: int | None = None, on_step=None) -> DataFrame:
+        files_per_batch: int | None = None, on_step=None, archive_dir: str | None = None) -> DataFrame:
     """The whole flow: ingest the three feeds, load tables, apply the rules, write report and summary.
 
-    ``on_step`` (if given) is called with each step's name as it finishes.
+    ``on_step`` (if given) is called with each step's name as it finishes;
+    loaded files move to ``archive_dir`` (if given).
     Returns the stored daily summary of ``run_time``.
     """
     def done(step):
@@ -292,11 +295,11 @@ def run(spark: SparkSession, inbox: str, wh: Warehouse, masters: Inputs, run_tim
 
     load_master_tables(masters, wh)
     done("masters")
-    ingest_blacklist(spark, inbox, wh)
+    ingest_blacklist(spark, inbox, wh, archive_dir=archive_dir)
     done("ingest_blacklist")
-    ingest_terminals(spark, inbox, wh)
+    ingest_terminals(spark, inbox, wh, archive_dir=archive_dir)
     done("ingest_terminals")
-    ingest_transactions(spark, inbox, wh, files_per_batch=files_per_batch)
+    ingest_transactions(spark, inbox, wh, files_per_batch=files_per_batch, archive_dir=archive_dir)
     done("ingest_transactions")
     rebuild_dimensions(spark, wh)
     done("dimensions")
@@ -347,11 +350,16 @@ DEFAULT_REPORT_DAY = date(2025, 3, 15)
 
 def fraud_report_for_day(spark: SparkSession, data_dir: str, day: date = DEFAULT_REPORT_DAY,
                          run_time: str = "2025-03-31 00:00:00", root: str | None = None) -> DataFrame:
-    """Load the tables into a warehouse, then recompute only ``day``'s report rows from the
-    fact partitions of that day and the hour before it; returns the stored rows of that day."""
+    """Load ``day``'s transactions and those of the hour before it into a warehouse, and replace
+    the report rows of ``day``; returns them as stored.
+
+    Valid raw timestamps sort as text in time order, so the scan itself skips other days.
+    """
     from cardwatch.sources.tables import load_inputs
-    wh = Warehouse(root or _new_root(spark, "warehouse"))
-    load_tables(spark, load_inputs(spark, data_dir), wh)
+    wh, inputs = Warehouse(root or _new_root(spark, "warehouse")), load_inputs(spark, data_dir)
+    start = datetime.combine(day, time()) - ru.CITY_WINDOW
+    near = F.col("transaction_date").between(str(start), f"{day.isoformat()} 23:59:59")
+    load_tables(spark, replace(inputs, txn_feed=inputs.txn_feed.filter(near)), wh)
     write_report_for_day(spark, wh, day, run_time)
     return read_report(spark, wh, run_time).filter(F.to_date("event_dt") == F.lit(day))
 

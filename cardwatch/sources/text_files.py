@@ -11,44 +11,51 @@ TXN_PREFIX = "transactions"
 ANY_AGE = "36500d"
 
 
-def _txn_text_schema():
-    from pyspark.sql.types import StringType, StructField, StructType
-    return StructType([StructField(c, StringType(), True) for c in schemas.TXN_FILE_COLUMNS])
+def _lines(reader, inbox: str, prefix: str) -> DataFrame:
+    return reader.option("pathGlobFilter", f"{prefix}*").text(inbox).select("value", F.col("_metadata.file_name").alias(
+        "file_name"))
 
 
-def _options(reader, prefix: str):
-    # enforceSchema=False checks every file's header against the column names,
-    # so a file with renamed or reordered columns fails instead of silently
-    # shifting values into the wrong columns.
-    return (reader.schema(_txn_text_schema()).option("sep", ";").option("header", True)
-            .option("enforceSchema", False).option("encoding", "UTF-8")
-            .option("mode", "FAILFAST").option("pathGlobFilter", f"{prefix}*"))
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Lines (``value``, ``file_name``) of whole files as staged rows, every value as text.
 
-
-def _staged(df: DataFrame) -> DataFrame:
-    return df.select(*schemas.TXN_FILE_COLUMNS, F.col("_metadata.file_name").alias("file_name"))
+    A file's header line names its columns, in any order and among others.
+    Values are copied as they stand, quotes included; empty fields become null.
+    A file without a full header, or a line with another number of fields than
+    its header, fails the load.
+    """
+    names = F.array(*[F.lit(c) for c in schemas.TXN_FILE_COLUMNS])
+    split = lines.filter("value <> ''").select("file_name", F.split("value", ";").alias("cells"))
+    is_header = F.size(F.array_except(names, F.col("cells"))) == 0
+    headers = split.filter(is_header).groupBy("file_name").agg(F.min("cells").alias("header"))
+    fits = F.coalesce(F.size("cells") == F.size("header"), F.lit(False))
+    cells = F.when(fits, F.col("cells")).otherwise(F.raise_error(F.concat(
+        F.lit("no full header, or a line that does not fit it, in "), F.col("file_name"))))
+    rows = split.filter(~is_header).join(headers, "file_name", "left").select("file_name", "header", cells.alias("cells"))
+    return rows.select(*[F.nullif(F.get("cells", F.array_position("header", F.lit(c)).cast("int") - 1), F.lit("")).alias(c)
+                         for c in schemas.TXN_FILE_COLUMNS], "file_name")
 
 
 def read_transaction_files(spark: SparkSession, inbox: str, prefix: str = TXN_PREFIX) -> DataFrame:
-    """All transaction files in ``inbox`` whose names start with ``prefix``, every value as text.
+    """All rows of the transaction files in ``inbox`` whose names start with ``prefix``, with their file's name."""
+    return parse_lines(_lines(spark.read, inbox, prefix))
+
 
-    Empty fields become null; values are not trimmed or re-cased. Each row
-    carries the name of its source file.
+def archiving(reader, archive_dir: str | None):
+    """The stream reader, set to move files into ``archive_dir`` (if given) once their batch is committed.
+
+    Spark may leave the latest batch's files in place for a while; the
+    checkpoint, not the move, is what guarantees that each file loads once.
     """
-    return _staged(_options(spark.read, prefix).csv(inbox))
+    if archive_dir is None:
+        return reader
+    return reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
 
 
 def stream_transaction_files(spark: SparkSession, inbox: str, prefix: str = TXN_PREFIX,
                              files_per_batch: int | None = None, archive_dir: str | None = None) -> DataFrame:
-    """The same rows as a file stream: each new file is read once, tracked by the checkpoint.
-
-    With ``archive_dir`` Spark moves files it has committed into that folder
-    (it may keep the most recent batch's files in place for a while); the
-    checkpoint, not the move, is what guarantees each file loads once.
-    """
-    reader = _options(spark.readStream, prefix).option("maxFileAge", ANY_AGE)
+    """The files' lines as a stream that reads each new file once; apply :func:`parse_lines` to each batch."""
+    reader = archiving(spark.readStream.option("maxFileAge", ANY_AGE), archive_dir)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return _staged(reader.csv(inbox))
+    return _lines(reader, inbox, prefix)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql.types import StructType
 
@@ -14,140 +15,109 @@ from cardwatch.plans import warehouse as whm
 from cardwatch.plans.warehouse import Warehouse
 from cardwatch.sources import text_files
 
-# Rows reach the feed up to three days late and a daily file spans one more
-# day, so state is kept for four days of event time.
-LATENESS = "4 days"
 
+def _each_batch(spark: SparkSession, inbox: str, wh: Warehouse, name: str, files_per_batch: int | None, result) -> str:
+    """Store ``result`` of the typed rows of each batch of new files; returns the folder of all batches.
 
-def event_time(ts: str = "transaction_date"):
-    """The wall-clock ``timestamp_ntz`` read as UTC: a zoned timestamp for watermarks, independent
-    of the session time zone."""
-    c = F.col(ts)
-    return F.make_timestamp_ltz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
-                                F.extract(F.lit("SECOND"), c), F.lit("UTC"))
-
-
-def typed_stream(spark: SparkSession, inbox: str, files_per_batch: int | None = 1) -> DataFrame:
-    """Typed fact rows of newly arriving transaction files (untypable rows dropped)."""
-    return fa.clean_transactions(text_files.stream_transaction_files(spark, inbox, files_per_batch=files_per_batch))
+    A batch that is replayed after a failure replaces its own folder. Nothing
+    depends on the order of the files, so rows may be late by any time.
+    """
+    out = wh.path("stream", name)
 
+    def handle(lines: DataFrame, batch_id: int) -> None:
+        facts = fa.clean_transactions(text_files.parse_lines(lines))
+        result(facts).write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
 
-def _run_to_end(query) -> None:
-    query.awaitTermination()
+    stream = text_files.stream_transaction_files(spark, inbox, files_per_batch=files_per_batch)
+    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", wh.checkpoint(f"stream_{name}"))
+     .trigger(availableNow=True).start().awaitTermination())
+    return out
 
 
-def _sink(df: DataFrame, path: str, checkpoint: str, mode: str = "append", partition_by=None):
-    writer = (df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint)
-              .outputMode(mode).trigger(availableNow=True))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    return writer.start()
+def _stored(spark: SparkSession, path: str, schema) -> DataFrame:
+    """All batches stored in ``path``; empty before the first one."""
+    try:
+        return spark.read.schema(schema).parquet(path).drop("batch")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
-# --- row rules: stream-static joins ------------------------------------------------------------
+# --- row rules ---------------------------------------------------------------------------------
 
 def stream_row_rule(spark: SparkSession, inbox: str, wh: Warehouse, rule: str, run_time: str,
                     files_per_batch: int | None = 1) -> DataFrame:
     """Flag expired-account or bad-passport transactions as files arrive.
 
-    The card profile (masters plus blacklist) is static; each micro-batch
-    joins its new rows to it and appends the hits to a file sink whose log
-    makes the output exactly-once across restarts.
+    Each batch joins its new rows to the card profile (masters plus blacklist).
     """
     clients, accounts, cards = whm.master_inputs(spark, wh)
     blacklist = whm.read_blacklist(spark, wh) if rule == ru.INVALID_PASSPORT else None
     profile = en.card_profile(cards, accounts, clients, blacklist=blacklist)
-    enriched = en.enrich_transactions(typed_stream(spark, inbox, files_per_batch), profile)
-    hits = ru.report_rows(ru.rule_hits(enriched, run_time, rules=(rule,)))
-    out = wh.path("stream", rule)
-    _run_to_end(_sink(hits, out, wh.checkpoint(f"stream_{rule}")))
-    return spark.read.schema(schemas.FRAUD_REPORT).parquet(out)
 
+    def hits(facts: DataFrame) -> DataFrame:
+        return ru.report_rows(ru.rule_hits(en.enrich_transactions(facts, profile), run_time, rules=(rule,)))
+
+    return _stored(spark, _each_batch(spark, inbox, wh, rule, files_per_batch, hits), schemas.FRAUD_REPORT)
+
+
+# --- hourly city counts and card sessions: partial results per batch, merged on reading ---------
+
+HOURLY_SCHEMA = "terminal_city string, hour timestamp_ntz, txn_count bigint, total_amount decimal(22,2)"
 
-# --- hourly city counts: watermarked streaming aggregation -------------------------------------
 
 def stream_city_hourly_counts(spark: SparkSession, inbox: str, wh: Warehouse, terminal_city: DataFrame,
                               files_per_batch: int | None = 1) -> DataFrame:
     """Hourly transaction counts and money per terminal city, maintained as files arrive.
 
-    A one-hour tumbling window with a four-day watermark keeps each hour open
-    while late rows can still reach it. Every micro-batch appends the groups
-    it changed, tagged with its batch ID; the current value of a group is its
-    latest version.
+    Each batch stores the counts of its own rows; an hour's value is their sum.
     """
-    rows = ac.with_terminal_city(typed_stream(spark, inbox, files_per_batch), terminal_city)
-    rows = rows.withColumn("event_time", event_time()).withColumn("hour", ac.hour_of("transaction_date"))
-    # The wall-clock hour is the key; the window over the zoned event time is
-    # the same hour and lets the watermark retire its state.
-    counts = (rows.withWatermark("event_time", LATENESS)
-              .groupBy("terminal_city", "hour", F.window("event_time", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("txn_count"), F.sum("amount").alias("total_amount")))
-    out = wh.path("stream", "city_hourly_changes")
-
-    def log(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("terminal_city", "hour", "txn_count",
-                      "total_amount", F.lit(batch_id).alias("batch_id"))
-         .write.mode("overwrite").parquet(f"{out}/batch={batch_id}"))
-
-    query = (counts.writeStream.outputMode("update").foreachBatch(log)
-             .option("checkpointLocation", wh.checkpoint("stream_city_hourly")).trigger(availableNow=True).start())
-    _run_to_end(query)
-    changes = spark.read.parquet(out)
-    latest = changes.groupBy("terminal_city", "hour").agg(
-        F.max_by(F.struct("txn_count", "total_amount"), "batch_id").alias("v"))
-    return latest.select("terminal_city", "hour", F.col("v.txn_count").cast("bigint").alias("txn_count"),
-                         F.coalesce(F.col("v.total_amount"), F.lit(0)).cast("decimal(22,2)").alias("total_amount"))
-
-
-# --- card sessions: session windows ------------------------------------------------------------
+    def counts(facts: DataFrame) -> DataFrame:
+        part = ac.city_hourly_volume(facts, terminal_city)
+        return part.select("terminal_city", "hour", "txn_count", F.col("total_amount").cast("decimal(22,2)").alias(
+            "total_amount"))
+
+    parts = _stored(spark, _each_batch(spark, inbox, wh, "city_hourly", files_per_batch, counts), HOURLY_SCHEMA)
+    return parts.groupBy("terminal_city", "hour").agg(
+        F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast("decimal(22,2)").alias("total_amount"))
+
+
+SESSION_SCHEMA = "card_num string, slot bigint, session_start timestamp_ntz, session_end timestamp_ntz, " \
+                 "txn_count bigint, total_amount decimal(22,2)"
+
+
+def _merged(parts: DataFrame, *keys: str) -> DataFrame:
+    """Parts of sessions with equal ``keys`` as one."""
+    return parts.groupBy(*keys).agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("txn_count").alias("txn_count"), F.sum("total_amount").cast("decimal(22,2)").alias("total_amount"))
+
 
 def stream_card_sessions(spark: SparkSession, inbox: str, wh: Warehouse, gap: timedelta = timedelta(minutes=30),
                          files_per_batch: int | None = 1) -> DataFrame:
     """Activity sessions per card (a new session after more than ``gap`` of quiet), as files arrive.
 
-    Session windows with a four-day watermark emit each session once it can no
-    longer change, into an exactly-once file sink; the same micro-batches also
-    append their typed rows to the fact store. When the inbox is drained, the
-    sessions still open are completed in batch from each card's facts after its
-    last emitted session.
+    A card's rows within one slot of time as long as ``gap`` always share a
+    session, so each batch stores one row per card and slot. Reading merges
+    the batches' slots and then joins neighbouring slots to sessions: a busy
+    card costs as many rows as it has slots, not transactions.
     """
-    gap_text = f"{int(gap.total_seconds())} seconds"
-    rows = typed_stream(spark, inbox, files_per_batch).filter(F.col("card_num").isNotNull())
-    rows = rows.withColumn("event_time", event_time())
-    sessions = (rows.withWatermark("event_time", LATENESS)
-                .groupBy("card_num", F.session_window("event_time", gap_text).alias("s"))
-                .agg(F.count(F.lit(1)).alias("txn_count"),
-                     F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("total_amount"),
-                     F.min("transaction_date").alias("session_start"),
-                     F.max("transaction_date").alias("session_end"))
-                .select("card_num", "session_start", "session_end", "txn_count", "total_amount"))
-    out = wh.path("stream", "card_sessions")
-    _run_to_end(_sink(sessions, out, wh.checkpoint("stream_card_sessions")))
-    whm.ingest_transactions(spark, inbox, wh, files_per_batch=files_per_batch)
-
-    closed = spark.read.schema(SESSION_SCHEMA).parquet(out)
-    last_end = closed.groupBy("card_num").agg(F.max("session_end").alias("_last"))
-    facts = whm.read_facts(spark, wh).filter(F.col("card_num").isNotNull())
-    tail = (facts.join(last_end, "card_num", "left")
-            .filter(F.col("_last").isNull() | (F.col("transaction_date") > F.col("_last"))))
-    return closed.unionByName(sessionize(tail, gap))
-
-
-SESSION_SCHEMA = "card_num string, session_start timestamp_ntz, session_end timestamp_ntz, txn_count bigint, " \
-                 "total_amount decimal(22,2)"
-
-
-def sessionize(facts: DataFrame, gap: timedelta) -> DataFrame:
-    """Batch sessions per card: a new session starts after a gap longer than ``gap``."""
-    w = Window.partitionBy("card_num").orderBy("transaction_date")
-    prev = F.lag("transaction_date").over(w)
-    starts = (prev.isNull() | (F.col("transaction_date") - prev > F.lit(gap))).cast("int")
-    numbered = facts.withColumn("_start", starts).withColumn(
-        "_session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return numbered.groupBy("card_num", "_session").agg(
-        F.min("transaction_date").alias("session_start"), F.max("transaction_date").alias("session_end"),
-        F.count(F.lit(1)).alias("txn_count"),
-        F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(22,2)").alias("total_amount")).drop("_session")
+    slot = F.floor(ru.micros("transaction_date") / int(gap.total_seconds() * 1_000_000))
+
+    def slots(facts: DataFrame) -> DataFrame:
+        rows = facts.filter(F.col("card_num").isNotNull()).select(
+            "card_num", slot.alias("slot"), F.col("transaction_date").alias("session_start"),
+            F.col("transaction_date").alias("session_end"), F.lit(1).alias("txn_count"),
+            F.coalesce("amount", F.lit(0)).alias("total_amount"))
+        return _merged(rows, "card_num", "slot")
+
+    stored = _stored(spark, _each_batch(spark, inbox, wh, "card_sessions", files_per_batch, slots), SESSION_SCHEMA)
+    in_time = Window.partitionBy("card_num").orderBy("slot")
+    quiet = F.col("session_start") - F.lag("session_end").over(in_time) > F.lit(gap)
+    parts = (_merged(stored, "card_num", "slot").withColumn("starts", F.coalesce(quiet, F.lit(True)).cast("int"))
+             .withColumn("session", F.sum("starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0))))
+    return _merged(parts, "card_num", "session").drop("session")
 
 
 # --- sequence rules and daily counts: per-day recomputation -------------------------------------
@@ -175,7 +145,7 @@ def stream_sequence_rules(spark: SparkSession, inbox: str, wh: Warehouse, rules,
     store = whm.Warehouse(wh.path("stream", f"{name}_store"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        whm.store_transaction_batch(batch, batch_id, store)
+        whm.store_transaction_batch(text_files.parse_lines(batch), batch_id, store)
         new = whm.read_facts(spark, store).filter(F.col("load_id") == batch_id)
         touched = new.select(F.explode(F.array(
             F.to_date("transaction_date"),
@@ -194,7 +164,7 @@ def stream_sequence_rules(spark: SparkSession, inbox: str, wh: Warehouse, rules,
 
     query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", wh.checkpoint(f"stream_{name}"))
              .trigger(availableNow=True).start())
-    _run_to_end(query)
+    query.awaitTermination()
     return current_day_versions(spark, out)
 
 

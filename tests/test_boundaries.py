@@ -159,6 +159,20 @@ def test_different_city(spark, txns, expected):
     assert _hits(world, ru.DIFFERENT_CITY) == expected
 
 
+def test_deliveries_of_one_transaction_that_differ_pair_by_history_date(spark):
+    # Made-up re-delivery of one ID without its amount, at a terminal listed in two cities.
+    world = _world(spark, [(1, "2025-03-01 10:00:00", "1,00", "C1", "SUCCESS", "T1"),
+                           (1, "2025-03-01 10:00:00", None, "C1", "SUCCESS", "T1")], cities={"T1": ["X", "Y"]})
+    assert _hits(world, ru.DIFFERENT_CITY) == ["01 10:00:00"]
+    # Made-up re-delivery that names a terminal without history: it follows the known one.
+    world = _world(spark, [(1, "2025-03-01 10:00:00", "1,00", "C1", "SUCCESS", "T1"),
+                           (2, "2025-03-01 10:10:00", "1,00", "C1", "SUCCESS", "A?"),
+                           (2, "2025-03-01 10:10:00", "1,00", "C1", "SUCCESS", "T2"),
+                           (3, "2025-03-01 10:20:00", "1,00", "C1", "SUCCESS", "T1")],
+                   cities={"T1": ["X"], "T2": ["Y"]})
+    assert _hits(world, ru.DIFFERENT_CITY) == ["01 10:10:00"]
+
+
 def test_different_city_across_cards_midnight_and_moved_terminal(spark):
     world = _world(spark, [(1, "2025-03-01 10:00:00", "1,00", "C1", "SUCCESS", "TX"),
                            (2, "2025-03-01 10:10:00", "1,00", "C2", "SUCCESS", "TY")],

@@ -2,10 +2,14 @@
 
 import os
 
+import pytest
+
 from cardwatch.functions.parsing import amount_is_valid, date_from_file_name, timestamp_is_valid
 from cardwatch.operators.graph import connected_groups
 from cardwatch.plans.warehouse import Warehouse, ingest_transactions, read_facts
 from cardwatch.schemas import TXN_FILE_COLUMNS
+from cardwatch.sources.text_files import read_transaction_files
+from cardwatch.streaming.jobs import stream_card_sessions, stream_city_hourly_counts
 
 
 def deliver(inbox, day, modified):
@@ -27,6 +31,35 @@ def test_a_file_older_than_the_last_one_still_loads(spark, scratch):
     assert {r["transaction_id"] for r in read_facts(spark, wh).collect()} == {"1", "20"}
 
 
+def test_columns_follow_the_header_and_values_stay_as_delivered(spark, scratch):
+    # Made-up lines: columns in reverse order with one more, a quoted value and an empty one.
+    names = list(reversed(TXN_FILE_COLUMNS)) + ["remark"]
+    values = {c: c for c in names} | {"card_num": '"C"', "amount": "", "terminal": 'a""b '}
+    path = os.path.join(scratch, "transactions_01032025.txt")
+    with open(path, "w") as f:
+        f.write(";".join(names) + "\n" + (";".join(values[c] for c in names) + "\n") * 2)
+    deliver(scratch, 2, 1_741_000_000)
+    rows = [r.asDict() for r in read_transaction_files(spark, scratch).filter("file_name like '%01032025.txt'").collect()]
+    expected = {c: values[c] or None for c in TXN_FILE_COLUMNS} | {"file_name": "transactions_01032025.txt"}
+    assert rows == [expected, expected]
+    with open(os.path.join(scratch, "transactions_03032025.txt"), "w") as f:
+        f.write("transaction_id;amount\n1;2\n")
+    with pytest.raises(Exception, match="no full header"):
+        read_transaction_files(spark, scratch).collect()
+
+
+def test_streams_keep_rows_of_any_delay(spark, scratch):
+    inbox = os.path.join(scratch, "in")
+    os.makedirs(inbox)
+    for k, day in enumerate((20, 21, 1)):
+        deliver(inbox, day, 1_741_000_000 + k)
+    cities = spark.createDataFrame([("x", "X")], "terminal_id string, terminal_city string")
+    counts = stream_city_hourly_counts(spark, inbox, Warehouse(os.path.join(scratch, "wh")), cities).collect()
+    assert sorted((r["hour"].day, r["terminal_city"], r["txn_count"]) for r in counts) == [(1, "X", 1), (20, "X", 1), (21, "X", 1)]
+    sessions = stream_card_sessions(spark, inbox, Warehouse(os.path.join(scratch, "wh"))).collect()
+    assert sorted((r["session_start"].day, r["txn_count"]) for r in sessions) == [(1, 1), (20, 1), (21, 1)]
+
+
 def test_values_and_names_must_match_to_the_end(spark):
     row = spark.createDataFrame([("2025-03-01 10:00:00\n", "1,5\n", "terminals_01032025 (1).xlsx", "a_01032025.xlsx")],
                                 "t string, a string, f string, g string")

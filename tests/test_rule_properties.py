@@ -35,9 +35,9 @@ def _enriched(spark, rows):
     df = spark.createDataFrame(data, "transaction_id string, event_dt timestamp_ntz, amount decimal(10,2), "
                                      "oper_result string, terminal string, card_num string, passport string, "
                                      "fio string, phone string")
-    prof = [(t, c[0], c[-1], sum(1 for a, b in zip(c, c[1:]) if a and b and a != b))
+    prof = [(t, BASE.date(), c[0], c[-1], sum(1 for a, b in zip(c, c[1:]) if a and b and a != b))
             for t, c in TERMINALS.items() if c is not None]
-    profile = spark.createDataFrame(prof, "terminal_id string, first_city string, last_city string, "
+    profile = spark.createDataFrame(prof, "terminal_id string, first_from date, first_city string, last_city string, "
                                           "inner_changes int")
     return ru.attach_city_profile(df, profile), data
 
