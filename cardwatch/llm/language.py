@@ -14,6 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
+from cardwatch.llm.training import thinned
+
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 WINDOW = 256
@@ -110,7 +112,8 @@ def learn_language(docs: DataFrame, texts: int = 4000) -> LanguageModel:
     its document. Rows without text or language are left out.
     """
     place = F.pmod(F.xxhash64("doc_id", "lang"), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int")
-    rows = (docs.select("doc_id", "lang", "text").dropna().filter("text rlike '\\\\p{L}'")
+    known = docs.select("doc_id", "lang", "text").dropna().filter("text rlike '\\\\p{L}'")
+    rows = (thinned(known, texts, "doc_id")
             .select("lang", F.substring("text", place + 1, F.lit(WINDOW)).alias("text"), F.xxhash64("doc_id").alias("at"))
             .orderBy("at", "lang", "text").limit(texts).collect())
     return fit_language([r["text"] for r in rows], [r["lang"] for r in rows])

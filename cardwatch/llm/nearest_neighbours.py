@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
+from cardwatch.llm.training import thinned
 from cardwatch.session import checkpoint_root
 
 
@@ -145,7 +146,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, part
             F.col("vec_id").isNotNull() & x.isNotNull()).filter(fine)
 
     # Arrow keeps the sample as plain numbers on the driver, without an object for each.
-    chosen = (usable(vectors).select(F.col("embedding").cast("array<float>")).dropDuplicates()
+    found = usable(vectors).select(F.col("embedding").cast("array<float>"))
+    chosen = (thinned(found, sample, "embedding").dropDuplicates()
               .orderBy(F.xxhash64("embedding")).limit(sample).toArrow().column(0).combine_chunks())
     x = chosen.flatten().to_numpy().reshape(len(chosen), -1) if len(chosen) else np.zeros((0, 1), np.float32)
     router = fit_router(x, parts)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cardwatch.llm import decontamination, language, mixing, near_duplicates, personal_data, quality, repeated_passages
 from cardwatch.llm import toxicity
+from cardwatch.llm.training import thinned
 
 SCHEMA = "doc_id long, text string, fingerprint string, hits int, target string, taken string, spans string"
 
@@ -230,3 +231,11 @@ def test_language_of_unseen_texts(spark):
     assert got == {1: "xx", 2: "yy", 3: "und", 4: "und", 5: "und"}
     nothing = language.learn_language(spark.createDataFrame([], "doc_id long, text string, lang string"))
     assert language.text_language("word", nothing, nothing.tables())[0] == "und"
+
+
+def test_thinning_keeps_the_first_rows_by_hash(spark):
+    rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
+    near = thinned(rows, 500, "doc_id")
+    first = [df.orderBy(F.xxhash64("doc_id")).limit(500).collect() for df in (rows, near)]
+    assert first[0] == first[1] and 700 < near.count() < 1400
+    assert thinned(rows.limit(900), 500, "doc_id").count() == 900 and thinned(rows.limit(0), 500, "doc_id").count() == 0
