@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 import pandas as pd
 import xxhash
@@ -24,8 +25,14 @@ PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption td th captio
 BLOCKS = PROSE | APART | HIDDEN | set(
     "html body main article header section div ul ol dl table thead tbody tfoot tr figure address details summary hr".split())
 MAIN = {"article", "main"}
-LABEL = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|cookies?|notices?|consent|sidebar|menu|nav\w*|breadcrumbs?|footer|"
-                   r"comments?|replies|share|social|related|promo\w*|newsletter|subscribe|popup|modal)(?:$|[\s_-])", re.I)
+WHOLE = MAIN | {"html", "body"}  # never dropped for their labels
+PARAGRAPHS = {"p", "pre", "blockquote"}
+LONG = 100  # characters from which text outside paragraphs counts as running text, too
+_NAME = (r"(?:ads?|advert\w*|banner|cookies?|notices?|consent|sidebar|menu|nav\w*|breadcrumbs?|footer|comments?|replies|share|"
+         r"social|related|promo\w*|newsletter|subscribe|popup|modal)")
+_PLACE = r"(?:site|page|main|top|bar|box|area|list|links|buttons|posts|articles|section|widget|form)"
+# One whole class, ID or role, such as "ad", "site-footer" or "related-posts", but not "has-sidebar" or "comments-open".
+LABEL = re.compile(rf"(?:{_PLACE}[_-]+)*{_NAME}(?:[_-]+(?:{_NAME}|{_PLACE}))*", re.I)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 
 
@@ -35,21 +42,6 @@ class Element:
     labels: str = ""
     parts: list = field(default_factory=list)  # text and elements, in page order
 
-    def blocks(self, keep=None):
-        """Texts of the blocks below, in page order; ``keep`` tells which elements to enter."""
-        run: list[str] = []
-        for part in self.parts:
-            if isinstance(part, str):
-                run.append(part)
-                continue
-            if text := " ".join("".join(run).split()):
-                yield text
-            run = []
-            if keep is None or keep(part):
-                yield from part.blocks(keep)
-        if text := " ".join("".join(run).split()):
-            yield text
-
 
 def parse(html: str | None) -> Element:
     """Tree of the block elements. Inline tags are dropped; missing and stray end tags are tolerated."""
@@ -89,53 +81,82 @@ def parse(html: str | None) -> Element:
     return root
 
 
-def apart(element: Element) -> bool:
-    """Whether the element's name or labels say that it holds no article text."""
-    return element.tag in HIDDEN or element.tag in APART or bool(element.labels and LABEL.search(element.labels))
+def lay_out(element: Element, blocks: list[tuple[str, str]], spans: list[tuple[Element, int, int]]) -> None:
+    """Append the text blocks below, each with its tag, and the elements below, each with the range of its blocks.
+
+    Menus, footers and hidden elements are not entered.
+    """
+    run: list[str] = []
+    for part in [*element.parts, None]:
+        if isinstance(part, str):
+            run.append(part)
+            continue
+        if text := " ".join("".join(run).split()):
+            blocks.append((element.tag, text))
+        run = []
+        if part and part.tag not in HIDDEN and part.tag not in APART:
+            start = len(blocks)
+            lay_out(part, blocks, spans)
+            spans.append((part, start, len(blocks)))
+
+
+def sums(values) -> list[int]:
+    """Running totals from 0, so that a range's total is the difference of two."""
+    return [0, *accumulate(values)]
 
 
-def article_roots(page: Element) -> list[Element]:
-    """The outermost article elements outside menus and the like, or else the page itself."""
-    found, todo = [], [page]
-    while todo:
-        element = todo.pop()
-        for part in reversed(element.parts):
-            if isinstance(part, Element) and not apart(part):
-                (found if part.tag in MAIN else todo).append(part)
-    return found[::-1] if len(found) > 1 else found or [page]
+def running_text(block: tuple[str, str]) -> bool:
+    return bool(block[1]) and (block[0] in PARAGRAPHS or len(block[1]) >= LONG)
 
 
-def subtree_hash(element: Element) -> int:
-    text = "\n".join(element.blocks())
+def article_blocks(html: str | None) -> tuple[list[tuple[str, str]], list[tuple[Element, int, int]]]:
+    """The page's blocks and elements as from ``lay_out``; blocks that are no article text are blank.
+
+    These are blocks of elements whose labels say so, and headers outside
+    articles. An element that holds most of the running text stays whatever its labels.
+    """
+    blocks, spans = [], []
+    lay_out(parse(html), blocks, spans)
+    prose = sums(len(b[1]) if running_text(b) else 0 for b in blocks)
+    inside = [False] * len(blocks)
+    for element, start, stop in spans:
+        if element.tag in MAIN:
+            inside[start:stop] = [True] * (stop - start)
+    dropped = [any(inside) and not kept for kept in inside]  # where there are articles, only they count
+    for element, start, stop in spans:
+        named = element.tag not in WHOLE and any(map(LABEL.fullmatch, element.labels.split()))
+        if start < stop and (named or element.tag == "header" and not inside[start]) and (
+                2 * (prose[stop] - prose[start]) <= prose[-1]):
+            dropped[start:stop] = [True] * (stop - start)
+    return [(tag, "" if gone else text) for (tag, text), gone in zip(blocks, dropped)], spans
+
+
+def subtree_hash(element: Element, blocks: list[tuple[str, str]]) -> int:
+    text = "\n".join(text for _, text in blocks if text)
     return xxhash.xxh64_intdigest(f"{element.tag} {element.labels} {text}".encode("utf-8", "surrogatepass")) >> 1
 
 
-def template_candidates(root: Element) -> dict[int, Element]:
-    """Subtrees that may belong to the site's template, by hash.
+def template_candidates(blocks: list, spans: list) -> dict[int, tuple[int, int]]:
+    """Subtrees that may belong to the site's template: the ranges of their blocks, by hash.
 
     Running text is not among them: an article may quote a common line. Neither
     is an element that holds more than half of the text, so copied pages keep theirs.
     """
-    most = sum(map(len, root.blocks())) / 2
-    out, todo = {}, [root]
-    while todo:
-        for part in todo.pop().parts:
-            if isinstance(part, Element) and part.tag not in PROSE and not apart(part):
-                size = sum(map(len, part.blocks()))
-                if 0 < size <= most:
-                    out[subtree_hash(part)] = part
-                todo.append(part)
+    size, out = sums(len(text) for _, text in blocks), {}
+    for element, start, stop in spans:
+        if element.tag not in PROSE and 0 < size[stop] - size[start] <= size[-1] / 2:
+            out[subtree_hash(element, blocks[start:stop])] = start, stop
     return out
 
 
 def main_text(html: str | None, template=()) -> str:
     """The page's article text: one line per block, without the subtrees whose hashes are in ``template``."""
-    template, page = set(template), parse(html)
-    lines = []
-    for root in article_roots(page):
-        gone = {id(e) for h, e in template_candidates(root).items() if h in template} if template else ()
-        lines += root.blocks(lambda e: not apart(e) and id(e) not in gone and not (e.tag == "header" and root is page))
-    return "\n".join(lines)
+    template, (blocks, spans) = set(template), article_blocks(html)
+    texts = [text for _, text in blocks]
+    for key, (start, stop) in template_candidates(blocks, spans).items() if template else ():
+        if key in template:
+            texts[start:stop] = [""] * (stop - start)
+    return "\n".join(filter(None, texts))
 
 
 def site_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
@@ -146,7 +167,7 @@ def site_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
     """
     @F.pandas_udf("array<long>")
     def subtrees(html: pd.Series) -> pd.Series:
-        return html.map(lambda h: sorted({x for root in article_roots(parse(h)) for x in template_candidates(root)}))
+        return html.map(lambda h: sorted(template_candidates(*article_blocks(h))))
 
     found = pages.select("key", "host", F.explode(subtrees("html")).alias("hash")).distinct()
     shared = found.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_pages)

@@ -16,6 +16,14 @@ def test_article_without_surroundings():
     assert page_text.main_text("a < b <p>c</p></div> d") == "a < b\nc\nd"
 
 
+def test_labels_name_only_what_they_hold():
+    text = "<p>The article has two sentences. This is one.</p>"
+    for page in (f"<body class=has-sidebar>{text}", f'<body class="sidebar">{text}', f'<div class="no-sidebar">{text}</div>',
+                 f'<article class="post comments-open">{text}</article>', f'<div class="sidebar left">{text}</div>'):
+        page += '<div class="cookie-notice box">Cookies!</div><div class="related"><p>More</p></div>'
+        assert page_text.main_text(page) == "The article has two sentences. This is one."
+
+
 def test_site_template_is_removed(spark):
     rows = [(k, f"http://Site.org/{k}", f"<body><div><p>Follow us</p></div><div><p>Text {k} is here.</p></div></body>")
             for k in range(8)]
