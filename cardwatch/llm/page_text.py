@@ -122,7 +122,7 @@ def article_blocks(html: str | None) -> tuple[list[tuple[str, str]], list[tuple[
     for element, start, stop in spans:
         if element.tag in MAIN:
             inside[start:stop] = [True] * (stop - start)
-    dropped = [any(inside) and not kept for kept in inside]  # where there are articles, only they count
+    dropped = [False] * len(blocks)
     for element, start, stop in spans:
         named = element.tag not in WHOLE and any(map(LABEL.fullmatch, element.labels.split()))
         if start < stop and (named or element.tag == "header" and not inside[start]) and (

@@ -24,6 +24,11 @@ def test_labels_name_only_what_they_hold():
         assert page_text.main_text(page) == "The article has two sentences. This is one."
 
 
+def test_text_outside_articles_is_kept():
+    page = "<header>Site</header><div><p>The main text stands here.</p></div><article><header>A</header>b</article><article>c"
+    assert page_text.main_text(page) == "The main text stands here.\nA\nb\nc"
+
+
 def test_site_template_is_removed(spark):
     rows = [(k, f"http://Site.org/{k}", f"<body><div><p>Follow us</p></div><div><p>Text {k} is here.</p></div></body>")
             for k in range(8)]
