@@ -136,16 +136,27 @@ def subtree_hash(element: Element, blocks: list[tuple[str, str]]) -> int:
     return xxhash.xxh64_intdigest(f"{element.tag} {element.labels} {text}".encode("utf-8", "surrogatepass")) >> 1
 
 
-def template_candidates(blocks: list, spans: list) -> dict[int, tuple[int, int]]:
-    """Subtrees that may belong to the site's template: the ranges of their blocks, by hash.
+def template_candidates(blocks: list, spans: list) -> list[tuple[int, int, int, int]]:
+    """Subtrees that may belong to the site's template: hash, hash of the text around, and range of blocks.
 
-    Running text is not among them: an article may quote a common line. Neither
-    is an element that holds more than half of the text, so copied pages keep theirs.
+    Paragraphs and the like are not among them: an article may quote a common
+    line. Of the text around a subtree only running text counts if there is any,
+    so copies of an article that differ in dates, counts or links do not make it
+    or its parts a template. Without any, the subtree must not hold most of the text.
     """
-    size, out = sums(len(text) for _, text in blocks), {}
+    size = sums(len(text) for _, text in blocks)
+    marks = [xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) if text else 0 for _, text in blocks]
+    every, prose = sums(marks), sums(m if running_text(b) else 0 for m, b in zip(marks, blocks))
+    out = []
     for element, start, stop in spans:
-        if element.tag not in PROSE and 0 < size[stop] - size[start] <= size[-1] / 2:
-            out[subtree_hash(element, blocks[start:stop])] = start, stop
+        held = size[stop] - size[start]
+        if element.tag in PROSE or not held:
+            continue
+        around = prose[-1] - prose[stop] + prose[start]
+        if not around and 2 * held <= size[-1]:
+            around = every[-1] - every[stop] + every[start]
+        if around:
+            out.append((subtree_hash(element, blocks[start:stop]), around % 2 ** 63, start, stop))
     return out
 
 
@@ -153,24 +164,27 @@ def main_text(html: str | None, template=()) -> str:
     """The page's article text: one line per block, without the subtrees whose hashes are in ``template``."""
     template, (blocks, spans) = set(template), article_blocks(html)
     texts = [text for _, text in blocks]
-    for key, (start, stop) in template_candidates(blocks, spans).items() if template else ():
+    for key, _, start, stop in template_candidates(blocks, spans) if template else ():
         if key in template:
             texts[start:stop] = [""] * (stop - start)
     return "\n".join(filter(None, texts))
 
 
 def site_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:
-    """Pages (``key``) with the subtree hashes that at least ``least_pages`` different pages of their host share.
+    """Pages (``key``) with the hashes of the subtrees that recur on their host.
 
-    Counting is a grouped sum over (host, hash), so a host with most pages is
-    counted in parts. Copies of a page count once.
+    A subtree recurs if at least ``least_pages`` different texts stand around it,
+    so copies of a page count once. Counting is a grouped sum over (host, hash),
+    so a host with most pages is counted in parts.
     """
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("array<array<long>>")
     def subtrees(html: pd.Series) -> pd.Series:
-        return html.map(lambda h: sorted(template_candidates(*article_blocks(h))))
+        return html.map(lambda h: sorted({c[:2] for c in template_candidates(*article_blocks(h))}))
 
-    found = pages.select("key", "host", F.explode(subtrees("html")).alias("hash")).distinct()
-    shared = found.groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least_pages)
+    found = pages.select("key", "host", F.explode(subtrees("html")).alias("pair")).select(
+        "key", "host", F.col("pair")[0].alias("hash"), F.col("pair")[1].alias("around")).distinct()
+    shared = (found.select("host", "hash", "around").distinct().groupBy("host", "hash").agg(F.count(F.lit(1)).alias("n"))
+              .filter(F.col("n") >= least_pages))
     return found.join(shared, ["host", "hash"]).groupBy("key").agg(F.collect_list("hash").alias("template"))
 
 

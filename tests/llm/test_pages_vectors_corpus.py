@@ -39,6 +39,16 @@ def test_site_template_is_removed(spark):
     assert page_text.with_main_text(pages.limit(0)).count() == 0
 
 
+def test_template_is_removed_from_short_pages_and_in_every_place(spark):
+    notice, links = "<div><p>This notice is longer than the text of the page.</p></div>", "<div>One | Two</div>"
+    rows = [(f"http://a.org/{k}", f"{links}{notice}<div><p>Text {k}</p></div>{links}") for k in range(6)]
+    copied = "<div><p>An article with copies.</p><div>Its table</div></div>"
+    rows += [(f"http://b.org/{k}", f"<script>{k}</script>{copied}<div>{k} views</div>") for k in range(6)]
+    got = page_text.with_main_text(spark.createDataFrame(rows, "url string, html string")).collect()
+    assert {r["url"]: r["main_text"] for r in got} == {f"http://a.org/{k}": f"Text {k}" for k in range(6)} | {
+        f"http://b.org/{k}": f"An article with copies.\nIts table\n{k} views" for k in range(6)}
+
+
 def test_neighbours_reach_most_of_brute_force(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(40, 8))[rng.integers(0, 40, 1500)] + 0.3 * rng.normal(size=(1500, 8))
