@@ -87,8 +87,9 @@ def _named(kind: str, known: bool):
                                  F.lit(known).alias("known_format"))
 
 
-def _announced(kind: str, cues: list[str]):
-    return lambda span: span["cue"].isin(cues) & _alike(span["value"])[kind]
+def _announced(kind: str):
+    return lambda span: F.array_contains("_cues", F.struct(span["cue"].alias("cue"), F.lit(kind).alias("kind"))) & _alike(
+        span["value"])[kind]
 
 
 def _searched(docs: DataFrame, text: str) -> DataFrame:
@@ -101,15 +102,13 @@ def _searched(docs: DataFrame, text: str) -> DataFrame:
     return out.withColumn("_other", free)
 
 
-def learn_cues(docs: DataFrame, text: str = "text", rounds: int = 3, trust: float = 0.75,
-               least_share: float = 1e-3) -> dict[str, list[str]]:
-    """Words that announce each kind of personal data.
+def learn_cues(docs: DataFrame, text: str = "text", rounds: int = 3, trust: float = 0.75) -> DataFrame:
+    """Words that announce personal data, as ``cue`` and ``kind``.
 
     Cues and identifiers form a graph that is scored in rounds: a cue's score is
     the lower confidence bound of the share of this kind among the identifiers
     after it, and an identifier belongs to a kind as far as its best cue does.
-    Cues need a score of ``trust`` and ``least_share`` of all seeds, so at most
-    1 / ``least_share`` cues per kind exist however large the corpus is.
+    Cues need a score of ``trust``, however rare they or their kind are.
     """
     checkpoint_root(docs.sparkSession)
     found = _searched(docs.select(F.col(text).alias("text")), "text")
@@ -117,7 +116,6 @@ def learn_cues(docs: DataFrame, text: str = "text", rounds: int = 3, trust: floa
     other = F.transform("_other", _instances(None))
     edges = (found.select(F.explode(F.concat(*kinds, other)).alias("e")).select("e.*").filter("cue != ''")
              .distinct().checkpoint())
-    seeds = edges.filter("kind is not null").count()
     alike = F.array(*(F.when(ok, F.lit(k)) for k, ok in _alike(F.col("value")).items()))
     # One row per cue, identifier and kind it may be of; seeds are certain.
     options = edges.withColumn("option", F.explode(F.when(F.col("kind").isNotNull(), F.array("kind")).otherwise(
@@ -134,26 +132,40 @@ def learn_cues(docs: DataFrame, text: str = "text", rounds: int = 3, trust: floa
         best = (options.join(scores, ["cue", "option"]).groupBy("value", "option").agg(F.max("score").alias("best")))
         options = options.drop("best").join(best, ["value", "option"]).withColumn("belief", F.when(
             F.col("kind").isNotNull(), 1.0).when(F.col("best") >= trust, F.col("best")).otherwise(0.0)).drop("best")
-    chosen = scores.filter((F.col("score") >= trust) & (F.col("sure") >= max(1.0, least_share * seeds))).collect()
-    return {k: sorted(r["cue"] for r in chosen if r["option"] == k) for k in FORMATS}
+    return scores.filter(F.col("score") >= trust).select("cue", F.col("option").alias("kind"))
 
 
-def with_personal_data(docs: DataFrame, cues: dict[str, list[str]], text: str = "text",
+def _with_cues(docs: DataFrame, cues: DataFrame, text: str) -> DataFrame:
+    """``docs`` with the known cues before the identifiers of each text in ``_cues``.
+
+    Texts are matched by hash. Should two share one, each gets the cues of both, which changes nothing.
+    """
+    body = F.coalesce(F.col(text), F.lit(""))
+    words = F.array_distinct(F.transform(_found(body, IDENTIFIER, "[0-9@]"), lambda s: s["cue"]))
+    asked = docs.select(F.xxhash64(body).alias("_text"), F.explode(words).alias("cue")).distinct()
+    known = asked.join(cues.select("cue", "kind"), "cue").groupBy("_text").agg(
+        F.collect_set(F.struct("cue", "kind")).alias("_cues"))
+    return docs.withColumn("_text", F.xxhash64(body)).join(known, "_text", "left").drop("_text")
+
+
+def with_personal_data(docs: DataFrame, cues: DataFrame | None = None, text: str = "text",
                        into: str = "personal_data") -> DataFrame:
     """``docs`` with an array per text of (``kind``, ``start``, ``stop``, ``known_format``) in ``into``.
 
     Places count characters, the end is exclusive. The order is by kind, as in
     FORMATS, then by start. A null text counts as empty and has no spans.
+    Without ``cues`` from ``learn_cues`` only the fixed formats are found.
     """
-    out = _searched(docs, text)
+    more = cues is not None and not cues.isEmpty()
+    out = _searched(_with_cues(docs, cues, text) if more else docs, text)
     spans = []
     for kind in FORMATS:
         part = F.transform(f"_{kind}", _named(kind, True))
-        if cues.get(kind):
-            after = F.transform(F.filter("_other", _announced(kind, cues[kind])), _named(kind, False))
+        if more:
+            after = F.transform(F.filter("_other", _announced(kind)), _named(kind, False))
             part = F.array_sort(F.concat(part, after))
         spans.append(part)
-    return out.withColumn(into, F.concat(*spans)).drop("_other", *(f"_{k}" for k in FORMATS))
+    return out.withColumn(into, F.concat(*spans)).drop("_other", "_cues", *(f"_{k}" for k in FORMATS))
 
 
 def span_text(spans: Column) -> Column:

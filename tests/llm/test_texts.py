@@ -137,7 +137,7 @@ def test_fixed_formats_equal_plain_patterns(spark):
         return {"email": True, "phone": 8 <= len(digits) <= 15,
                 "ip": kind == "ip" and all(int(p) < 256 for p in value.split("."))}[kind]
 
-    found = personal_data.with_personal_data(table(spark, enumerate(PERSONAL)), {}, into="spans").select(
+    found = personal_data.with_personal_data(table(spark, enumerate(PERSONAL)), into="spans").select(
         "text", personal_data.span_text(F.col("spans")).alias("spans"),
         personal_data.redacted(F.col("text"), F.col("spans")).alias("clean")).collect()
     for r in found:
@@ -153,10 +153,20 @@ def test_cues_find_identifiers_in_other_formats(spark):
     rows += [(50, "Their phone: 030 5551234 is new"), (51, "Invoice 030 5551234 is new")]
     docs = table(spark, rows)
     cues = personal_data.learn_cues(docs)
-    assert cues["phone"] == ["phone:"] and not cues["card"]
+    assert [tuple(r) for r in cues.collect()] == [("phone:", "phone")]
     more = personal_data.with_personal_data(docs.filter("doc_id >= 50"), cues, into="spans").collect()
     assert {r["doc_id"]: len(r["spans"]) for r in more} == {50: 1, 51: 0}
-    assert personal_data.learn_cues(table(spark, [])) == dict.fromkeys(personal_data.FORMATS, [])
+    assert personal_data.learn_cues(table(spark, [])).isEmpty()
+
+
+def test_rare_kind_of_data_has_cues(spark):
+    # Made-up addresses and numbers.
+    rows = [(k, " ".join(f"mail: u{k}x{j}@example.org and" for j in range(1000))) for k in range(20)]
+    rows += [(100 + k, f"Call phone: +1 (212) 555-{1000 + k} now") for k in range(19)]
+    rows += [(200, "Their phone: 030 5551234 is new"), (201, None), (200, "Invoice 030 5551234 is new")]
+    docs = table(spark, rows)
+    found = personal_data.with_personal_data(docs, personal_data.learn_cues(docs), into="spans").filter("doc_id >= 200")
+    assert sorted((r["doc_id"], len(r["spans"])) for r in found.collect()) == [(200, 0), (200, 1), (201, 0)]
 
 
 def test_mix_meets_targets_and_repeats(spark):
