@@ -125,7 +125,8 @@ def nearest_in(ids: np.ndarray, x: np.ndarray, asked: np.ndarray, q: np.ndarray,
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, parts: int = 16, reach: float = 0.96,
-                       sample: int = 10_000, group_rows: int = 20_000) -> DataFrame:
+                       sample: int = 10_000, group_rows: int = 20_000,
+                       query_rows: int = 50_000) -> DataFrame:
     """The ``k`` nearest vectors of each query by Euclidean distance, as ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. The router is fitted on at
@@ -133,7 +134,9 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, part
     probable parts until their chances sum to ``reach``, which is about the share of
     true neighbours found. Parts are split into
     groups of about ``group_rows`` vectors, so a part that holds most vectors,
-    such as copies of one, is searched by many tasks. Vectors that are null,
+    such as copies of one, is searched by many tasks. Queries are split into
+    blocks of about ``query_rows``, and each group is searched once per block, so
+    no task holds more of either, however large the tables are. Vectors that are null,
     zero, or hold null or non-finite components take no part, and neither do
     null IDs. Equal distances rank by ID.
     """
@@ -167,9 +170,13 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, part
     indexed = routed(usable(vectors), 0.0).checkpoint()
     sizes = indexed.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / group_rows).cast("int").alias("groups"))
     group = F.pmod(F.xxhash64("vec_id"), F.col("groups")).cast("int")
-    held = indexed.join(F.broadcast(sizes), "part").withColumn("group", group).drop("groups")
-    asked = routed(usable(queries), reach).join(F.broadcast(sizes), "part").withColumn(
-        "group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups")
+    wanted = usable(queries)
+    blocks = max(1, -(-wanted.count() // query_rows))
+    held = indexed.join(F.broadcast(sizes), "part").withColumn("group", group).drop("groups").withColumn(
+        "block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+    asked = routed(wanted, reach).join(F.broadcast(sizes), "part").withColumn(
+        "group", F.explode(F.sequence(F.lit(0), F.col("groups") - 1))).drop("groups").withColumn(
+        "block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if not len(left) or not len(right):
@@ -177,7 +184,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 10, part
         return nearest_in(left["vec_id"].to_numpy(), np.stack(left["embedding"]), right["vec_id"].to_numpy(),
                           np.stack(right["embedding"]), k)
 
-    found = held.groupBy("part", "group").cogroup(asked.groupBy("part", "group")).applyInPandas(
+    found = held.groupBy("part", "group", "block").cogroup(asked.groupBy("part", "group", "block")).applyInPandas(
         search, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)

@@ -68,6 +68,21 @@ def test_neighbours_reach_most_of_brute_force(spark):
     assert nearest_neighbours.nearest_neighbours(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_groups_hold_few_queries_and_vectors(spark, monkeypatch):
+    real = nearest_neighbours.nearest_in
+
+    def bounded(ids, x, asked, q, k):
+        assert len(ids) < 300 and len(asked) < 200
+        return real(ids, x, asked, q, k)
+
+    x = np.random.default_rng(2).normal(size=(1000, 4))
+    vectors = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    monkeypatch.setattr(nearest_neighbours, "nearest_in", bounded)
+    got = nearest_neighbours.nearest_neighbours(vectors, vectors, k=1, parts=1, group_rows=200, query_rows=100).collect()
+    far = ((x[:, None] - x[None]) ** 2).sum(2) + np.diag([np.inf] * 1000)
+    assert {r["query_id"]: r["vec_id"] for r in got} == dict(enumerate(far.argmin(1).tolist())) and len(got) == 1000
+
+
 def test_pipeline_over_odd_documents(spark, odd):
     docs = corpus_pipeline.run(spark, odd)
     rows = docs.select("doc_id", "size", "taken", "text").collect()
