@@ -14,8 +14,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from cardwatch.llm.training import thinned
-
 WIDTHS = (2, 3, 4)
 FILTERS = 8
 WINDOW = 256
@@ -105,18 +103,23 @@ def fit_language(texts: list[str], names: list[str], epochs: int = 12, batch: in
     return LanguageModel(listed, w[:len(WIDTHS)], w[-2], w[-1])
 
 
-def learn_language(docs: DataFrame, texts: int = 4000) -> LanguageModel:
-    """Learn from one window of each of at most ``texts`` documents with ``doc_id``, ``text`` and ``lang``.
+def learn_language(docs: DataFrame, texts: int = 1000) -> LanguageModel:
+    """Learn from one window of each of at most ``texts`` documents a language, with ``doc_id``, ``text`` and ``lang``.
 
-    The sample follows a hash of the ID, and so does the place of the window in
-    its document. Rows without text or language are left out.
+    So a rare language is learnt from as many texts as a common one, if it has
+    them. The sample follows a hash of the ID, and so does the place of the window
+    in its document. Rows without text or language are left out.
     """
     place = F.pmod(F.xxhash64("doc_id", "lang"), F.greatest(F.length("text") - WINDOW, F.lit(0)) + 1).cast("int")
-    known = docs.select("doc_id", "lang", "text").dropna().filter("text rlike '\\\\p{L}'")
-    rows = (thinned(known, texts, "doc_id")
-            .select("lang", F.substring("text", place + 1, F.lit(WINDOW)).alias("text"), F.xxhash64("doc_id").alias("at"))
-            .orderBy("at", "lang", "text").limit(texts).collect())
-    return fit_language([r["text"] for r in rows], [r["lang"] for r in rows])
+    known = docs.select("doc_id", "lang", "text").dropna().filter("text rlike '\\\\p{L}'").select(
+        "lang", F.substring("text", place + 1, F.lit(WINDOW)).alias("text"), F.xxhash64("doc_id", "text").alias("at"))
+    # About twice as many rows of each language are taken where they are read; the first by hash are used.
+    share = known.groupBy("lang").agg((2 * texts / F.approx_count_distinct("at")).alias("share"))
+    near = known.join(F.broadcast(share), "lang").filter(
+        (F.col("share") >= 1) | (F.col("at") <= F.col("share") * 2.0 ** 64 - 2.0 ** 63))
+    rows = near.select("at", "lang", "text").distinct().toPandas().sort_values(["at", "lang", "text"])
+    rows = rows[rows.groupby("lang").cumcount() < texts]
+    return fit_language(rows["text"].tolist(), rows["lang"].tolist())
 
 
 def text_language(text: str | None, model: LanguageModel, tables: list[tuple]) -> tuple[str, float]:

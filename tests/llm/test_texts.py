@@ -243,6 +243,12 @@ def test_language_of_unseen_texts(spark):
     assert language.text_language("word", nothing, nothing.tables())[0] == "und"
 
 
+def test_rare_language_is_learnt(spark, monkeypatch):
+    monkeypatch.setattr(language, "fit_language", lambda texts, names: Counter(names))
+    docs = spark.range(40_000).selectExpr("id doc_id", "concat('text ', id) text", "if(id % 8000 = 0, 'rare', 'common') lang")
+    assert language.learn_language(docs) == {"rare": 5, "common": 1000}
+
+
 def test_thinning_keeps_the_first_rows_by_hash(spark):
     rows = spark.range(20_000).withColumnRenamed("id", "doc_id")
     near = thinned(rows, 500, "doc_id")
