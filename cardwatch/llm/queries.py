@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.llm import (decontamination, language, mixing, near_duplicates, nearest_neighbours, page_text,
-                            personal_data, quality, repeated_passages, toxicity)
+                            personal_data, quality, repeated_passages, toxicity, vector_file)
 from cardwatch.llm.training import fold, labelled_sample
 from cardwatch.sources.tables import read_table
 
@@ -94,6 +94,12 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
 
 
+def highest_scoring_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five vectors with the highest inner product with every fiftieth one, in 256ths, to check other searches."""
+    vectors = vector_file.whole_numbers(read_table(spark, data_dir, "embeddings"), 256)
+    return vector_file.highest_products(vectors, vectors.filter(F.col("vec_id") % 50 == 0), k=5)
+
+
 def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article text of each web page, as raw material for documents."""
     pages = page_text.with_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"), into="text")
