@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.llm import (decontamination, language, mixing, near_duplicates, nearest_neighbours, page_text,
-                            personal_data, quality, repeated_passages, toxicity, vector_file)
+                            personal_data, quality, ranked_search, repeated_passages, toxicity, vector_file)
 from cardwatch.llm.training import fold, labelled_sample
 from cardwatch.sources.tables import read_table
 
@@ -94,6 +94,11 @@ def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_neighbours.nearest_neighbours(vectors, vectors.filter(F.col("vec_id") % 100 == 0), k=10)
 
 
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents closest in words to each benchmark item, to look for rewritten items by eye."""
+    return ranked_search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=50)
+
+
 def highest_scoring_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five vectors with the highest inner product with every fiftieth one, in 256ths, to check other searches."""
     vectors = vector_file.whole_numbers(read_table(spark, data_dir, "embeddings"), 256)
