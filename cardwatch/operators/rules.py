@@ -174,7 +174,7 @@ def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: Da
 # Deliveries of one ID whose content differs (say, one lost its amount) tie on
 # both; these further keys order them, nulls last. Cities follow the terminals'
 # history first.
-CITY_TIES = ("first_from", "terminal", "card_num")
+CITY_TIES = ("first_from", "terminal", "card_num", "amount", "oper_result")
 GUESS_TIES = ("terminal", "card_num", "amount", "oper_result")
 
 

@@ -91,7 +91,7 @@ city_pairs AS (
 city_seq AS (
   SELECT *, lag(city) OVER w AS prev_city, lag(event_dt) OVER w AS prev_dt
   FROM city_pairs WINDOW w AS (PARTITION BY passport ORDER BY event_dt, transaction_id, hist_from NULLS LAST,
-    terminal NULLS LAST, card_num NULLS LAST)
+    terminal NULLS LAST, card_num NULLS LAST, amount NULLS LAST, oper_result NULLS LAST)
 ),
 rule_city AS (
   SELECT * EXCLUDE (city, hist_from, prev_city, prev_dt), 'diff_town' AS event_type FROM city_seq

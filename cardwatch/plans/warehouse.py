@@ -9,6 +9,8 @@ Layout under one root folder (all Parquet):
 * ``master/{clients,accounts,cards}`` master tables with fixed schemas
 * ``report/fraud_report/run=<T>/event_date=D`` and ``report/fraud_summary/run=<T>``
 * ``_checkpoints/<feed>`` file-stream checkpoints: which files were consumed
+* ``loads/<feed>/load_id=N`` files and versions of load N, where files are loaded by
+  :mod:`cardwatch.plans.deliveries`; only the latest version of a file is read
 
 Every write replaces only its own partition (a batch, a run, a day), so a
 retry after a failure at any point rewrites the same rows instead of adding
@@ -80,6 +82,9 @@ class Warehouse:
     def summary(self) -> str:
         return self.path("report", "fraud_summary")
 
+    def loads(self, feed: str) -> str:
+        return self.path("loads", feed)
+
     def checkpoint(self, feed: str) -> str:
         return self.path("_checkpoints", feed)
 
@@ -96,6 +101,10 @@ def _with(schema: StructType, *fields: StructField) -> StructType:
 LOAD_ID = StructField("load_id", LongType(), True)
 # Loads from stored tables; file batches count from 0, so neither replaces the other.
 TABLE_LOAD = -1
+# Loads of replaceable files count from here, so they meet neither of the two.
+FIRST_DELIVERY = 2 ** 40
+LOADS_SCHEMA = StructType([StructField("file_name", StringType(), True), StructField("version", StringType(), True),
+                           StructField("row_count", LongType(), True), LOAD_ID])
 FACTS_SCHEMA = _with(schemas.FACT_TRANSACTION, LOAD_ID, StructField("txn_day", DateType(), True))
 QUARANTINE_SCHEMA = _with(schemas.TXN_STAGING, StructField("reason", StringType(), True), LOAD_ID)
 STAGED_TXN_SCHEMA = _with(schemas.TXN_STAGING, LOAD_ID)
@@ -116,6 +125,20 @@ def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         raise
 
 
+def read_loads(spark: SparkSession, wh: Warehouse, feed: str) -> DataFrame:
+    """The latest load of each replaceable file of a feed: ``file_name``, ``version``, ``row_count``, ``load_id``."""
+    last = F.max_by(F.struct("version", "row_count", "load_id"), "load_id").alias("last")
+    return _read(spark, wh.loads(feed), LOADS_SCHEMA).groupBy("file_name").agg(last).select("file_name", "last.*")
+
+
+def _latest_versions(rows: DataFrame, wh: Warehouse, feed: str) -> DataFrame:
+    """Leave out rows of file versions that were replaced, and of loads that were never finished."""
+    loads = read_loads(rows.sparkSession, wh, feed).select("file_name", F.col("load_id").alias("last_load"))
+    known = rows.join(loads, "file_name", "left")
+    kept = F.coalesce(F.col("load_id") == F.col("last_load"), F.col("load_id") < FIRST_DELIVERY)
+    return known.filter(kept).select(rows.columns)
+
+
 # --- ingestion -----------------------------------------------------------------------------------
 
 def _stream_once(stream: DataFrame, checkpoint: str, handle) -> None:
@@ -201,10 +224,8 @@ def master_inputs(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataFr
 def rebuild_dimensions(spark: SparkSession, wh: Warehouse) -> None:
     """Blacklist and terminal history rebuilt from every staged load, never appended:
     many loads give the same tables as one load of all files."""
-    staged_bl = _read(spark, wh.staging_blacklist, STAGED_BLACKLIST_SCHEMA)
-    bl.earliest_blacklist(staged_bl).write.mode("overwrite").parquet(wh.blacklist)
-    staged_t = _read(spark, wh.staging_terminals, STAGED_TERMINALS_SCHEMA)
-    te.terminal_history(staged_t.drop("file_name", "load_id")).write.mode("overwrite").parquet(wh.terminal_history)
+    bl.earliest_blacklist(read_staged(spark, wh, "blacklist")).write.mode("overwrite").parquet(wh.blacklist)
+    te.terminal_history(read_staged(spark, wh, "terminals").drop("file_name", "load_id")).write.mode("overwrite").parquet(wh.terminal_history)
 
 
 def read_staged(spark: SparkSession, wh: Warehouse, feed: str) -> DataFrame:
@@ -212,15 +233,15 @@ def read_staged(spark: SparkSession, wh: Warehouse, feed: str) -> DataFrame:
     path, schema = {"transactions": (wh.staging_transactions, STAGED_TXN_SCHEMA),
                     "blacklist": (wh.staging_blacklist, STAGED_BLACKLIST_SCHEMA),
                     "terminals": (wh.staging_terminals, STAGED_TERMINALS_SCHEMA)}[feed]
-    return _read(spark, path, schema)
+    return _latest_versions(_read(spark, path, schema), wh, feed)
 
 
 def read_facts(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return _read(spark, wh.facts, FACTS_SCHEMA)
+    return _latest_versions(_read(spark, wh.facts, FACTS_SCHEMA), wh, "transactions")
 
 
 def read_quarantine(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return _read(spark, wh.quarantine, QUARANTINE_SCHEMA)
+    return _latest_versions(_read(spark, wh.quarantine, QUARANTINE_SCHEMA), wh, "transactions")
 
 
 def read_blacklist(spark: SparkSession, wh: Warehouse) -> DataFrame:

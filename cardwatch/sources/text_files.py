@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from functools import reduce
+
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 from cardwatch import schemas
 
@@ -11,11 +13,53 @@ TXN_PREFIX = "transactions"
 ANY_AGE = "36500d"
 
 
-def _lines(reader, inbox: str, prefix: str) -> DataFrame:
+def transaction_lines(reader, inbox: str, prefix: str) -> DataFrame:
     return reader.option("pathGlobFilter", f"{prefix}*").text(inbox).select("value", F.col("_metadata.file_name").alias(
         "file_name"))
 
 
+def file_catalog(lines: DataFrame) -> list[Row]:
+    """One row per file of ``lines`` (``value``, ``file_name``): its name, header cells, number of
+    data lines, version and fault.
+
+    The version is the same for files with the same lines, in any order. The
+    fault is null, or says why the file cannot be loaded. Only one row per file
+    reaches the driver.
+    """
+    names = F.array(*[F.lit(c) for c in schemas.TXN_FILE_COLUMNS])
+    cells = lines.filter("value <> ''").select("file_name", "value", F.split("value", ";").alias("cells"))
+    is_header = F.size(F.array_except(names, F.col("cells"))) == 0
+    sums = [F.sum(F.xxhash64("value", F.lit(k)).cast("decimal(38,0)")) for k in (0, 1)]
+    per_file = cells.groupBy("file_name").agg(
+        F.min(F.when(is_header, F.col("cells"))).alias("header"), F.count_if(~is_header).alias("row_count"),
+        F.min(F.size("cells")).alias("narrowest"), F.max(F.size("cells")).alias("widest"),
+        F.concat_ws(":", F.count(F.lit(1)), *sums).alias("version"))
+    fits = F.coalesce((F.col("narrowest") == F.size("header")) & (F.col("widest") == F.size("header")), F.lit(False))
+    fault = F.when(~fits, F.lit("no full header, or a line that does not fit it"))
+    return per_file.select("file_name", "header", "row_count", "version", fault.alias("fault")).collect()
+
+
+def parse_files(lines: DataFrame, files: list[Row]) -> DataFrame:
+    """The data lines of the given files, as found by :func:`file_catalog`, as staged rows.
+
+    Files with equal headers are parsed together with the header as a constant,
+    so no line has to be joined to its header.
+    """
+    by_header: dict[tuple, list[str]] = {}
+    for f in files:
+        by_header.setdefault(tuple(f["header"]), []).append(f["file_name"])
+    parts = [lines.filter("false").select(*[F.lit(None).cast("string").alias(c) for c in schemas.TXN_FILE_COLUMNS],
+                                          "file_name")]
+    for header, names in by_header.items():
+        own = lines.filter(F.col("file_name").isin(names) & (F.col("value") != ""))
+        cells = own.select("file_name", F.split("value", ";").alias("cells"))
+        wanted = F.array(*[F.lit(c) for c in schemas.TXN_FILE_COLUMNS])
+        rows = cells.filter(F.size(F.array_except(wanted, F.col("cells"))) > 0)
+        parts.append(rows.select(*[F.nullif(F.get("cells", F.lit(header.index(c))), F.lit("")).alias(c)
+                                   for c in schemas.TXN_FILE_COLUMNS], "file_name"))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Lines (``value``, ``file_name``) of whole files as staged rows, every value as text.
 
@@ -24,21 +68,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     A file without a full header, or a line with another number of fields than
     its header, fails the load.
     """
-    names = F.array(*[F.lit(c) for c in schemas.TXN_FILE_COLUMNS])
-    split = lines.filter("value <> ''").select("file_name", F.split("value", ";").alias("cells"))
-    is_header = F.size(F.array_except(names, F.col("cells"))) == 0
-    headers = split.filter(is_header).groupBy("file_name").agg(F.min("cells").alias("header"))
-    fits = F.coalesce(F.size("cells") == F.size("header"), F.lit(False))
-    cells = F.when(fits, F.col("cells")).otherwise(F.raise_error(F.concat(
-        F.lit("no full header, or a line that does not fit it, in "), F.col("file_name"))))
-    rows = split.filter(~is_header).join(headers, "file_name", "left").select("file_name", "header", cells.alias("cells"))
-    return rows.select(*[F.nullif(F.get("cells", F.array_position("header", F.lit(c)).cast("int") - 1), F.lit("")).alias(c)
-                         for c in schemas.TXN_FILE_COLUMNS], "file_name")
+    files = file_catalog(lines)
+    for f in files:
+        if f["fault"]:
+            raise ValueError(f"{f['fault']}, in {f['file_name']}")
+    return parse_files(lines, files)
 
 
 def read_transaction_files(spark: SparkSession, inbox: str, prefix: str = TXN_PREFIX) -> DataFrame:
     """All rows of the transaction files in ``inbox`` whose names start with ``prefix``, with their file's name."""
-    return parse_lines(_lines(spark.read, inbox, prefix))
+    return parse_lines(transaction_lines(spark.read, inbox, prefix))
 
 
 def archiving(reader, archive_dir: str | None):
@@ -58,4 +97,4 @@ def stream_transaction_files(spark: SparkSession, inbox: str, prefix: str = TXN_
     reader = archiving(spark.readStream.option("maxFileAge", ANY_AGE), archive_dir)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _lines(reader, inbox, prefix)
+    return transaction_lines(reader, inbox, prefix)
