@@ -58,6 +58,25 @@ def quarantine_transactions(feed: DataFrame) -> DataFrame:
     return with_reject_reason(feed).filter(F.col("reason").isNotNull()).select(*FEED_COLUMNS, "reason")
 
 
+def consolidate_transactions(feed: DataFrame) -> DataFrame:
+    """One clean row per transaction ID, merged from all its deliveries.
+
+    Each column takes its latest valid value by file date, so a delivery that
+    lost a value does not hide it. Of different values of one date the greatest
+    counts. The latest value is a maximum of (date, value), which Spark combines
+    before the shuffle; the order of rows and repeated rows have no effect.
+    """
+    text = {c: F.nullif(F.trim(c), F.lit("")) for c in ("card_num", "oper_type", "oper_result", "terminal")}
+    values = {"transaction_date": F.col("_ts"), "amount": money(F.col("_amt")), **text,
+              "oper_type": F.upper(text["oper_type"]), "oper_result": F.upper(text["oper_result"])}
+    rows = typed_feed(feed).select(F.col("transaction_id").cast("string"), "file_name",
+                                   date_from_file_name("file_name").alias("day"), *[v.alias(c) for c, v in values.items()])
+    columns = ["transaction_date", "amount", "card_num", "oper_type", "oper_result", "terminal"]
+    latest = [F.max(F.when(F.col(c).isNotNull(), F.struct("day", c))).getField(c).alias(c) for c in columns]
+    files = F.size(F.collect_set("file_name")).cast("bigint").alias("file_count")
+    return rows.groupBy("transaction_id").agg(*latest, files)
+
+
 def validate_transaction_feed(feed: DataFrame) -> DataFrame:
     """Per file: defect counts and an accept/reject verdict.
 

@@ -218,3 +218,41 @@ def _guess_flag(w: Window, within: timedelta) -> Column:
 def report_rows(hits: DataFrame) -> DataFrame:
     """The six report columns of rule hits."""
     return hits.select(*REPORT_COLUMNS)
+
+
+def hits_by_limit(enriched: DataFrame, city_minutes: list[int], guess_minutes: list[int]) -> DataFrame:
+    """Hits and passports of the two sequence rules under each of several time limits.
+
+    ``enriched`` carries the columns of :func:`attach_city_profile`. Each hit is
+    found once, with the time it spans; it counts under every longer limit.
+    """
+    widest = {DIFFERENT_CITY: timedelta(minutes=max(city_minutes)), AMOUNT_GUESSING: timedelta(minutes=max(guess_minutes))}
+    rows = split_by_time(enriched.select("transaction_id", "event_dt", "passport", "card_num", "terminal", "amount",
+                                         "oper_result", "first_from", "first_city", "last_city", "inner_changes"),
+                         max(widest.values())).withColumn("at", micros("event_dt"))
+    w = Window.partitionBy("passport", "bucket")
+    by_city, by_guess = w.orderBy(*_in_order(CITY_TIES)), w.orderBy(*_in_order(GUESS_TIES))
+    found = rows.select(
+        "passport", "is_context", F.coalesce("inner_changes", F.lit(0)).alias("inner"),
+        _city_hits(by_city, widest[DIFFERENT_CITY]).alias("city_hits"), (F.col("at") - F.lag("at").over(by_city)).alias("city_span"),
+        _guess_flag(by_guess, widest[AMOUNT_GUESSING]).cast("int").alias("guess_hits"),
+        (F.col("at") - F.lag("at", GUESS_REJECTIONS).over(by_guess)).alias("guess_span"),
+    ).filter("not is_context and city_hits + guess_hits > 0")
+
+    def hit(rule: str, span, count):
+        return F.struct(F.lit(rule).alias("event_type"), span.cast("long").alias("span"), count.cast("long").alias("n"))
+
+    # Changes inside a terminal's city list span no time; only the step from the previous row does.
+    inner = F.least("inner", "city_hits")
+    hits = found.select("passport", F.inline(F.array(
+        hit(DIFFERENT_CITY, F.lit(0), inner), hit(DIFFERENT_CITY, F.col("city_span"), F.col("city_hits") - inner),
+        hit(AMOUNT_GUESSING, F.col("guess_span"), F.col("guess_hits"))))).filter("n > 0")
+    limits = [(rule, m) for rule, minutes in ((DIFFERENT_CITY, city_minutes), (AMOUNT_GUESSING, guess_minutes)) for m in minutes]
+    within = [F.sum(F.when((F.col("event_type") == rule) & (F.col("span") < m * 60_000_000), F.col("n")).otherwise(0)).alias(f"n{k}")
+              for k, (rule, m) in enumerate(limits)]
+    totals = hits.groupBy("passport").agg(*within).agg(*[
+        F.struct(F.lit(rule).alias("event_type"), F.lit(m).alias("limit_minutes"),
+                 F.coalesce(F.sum(f"n{k}"), F.lit(0)).cast("bigint").alias("hits"),
+                 F.count_if((F.col(f"n{k}") > 0) & F.col("passport").isNotNull()).alias("passports")).alias(f"t{k}")
+        for k, (rule, m) in enumerate(limits)])
+    return totals.select(F.inline(F.array(*[f"t{k}" for k in range(len(limits))])))
