@@ -9,6 +9,7 @@ that they hold no article text.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
@@ -17,13 +18,16 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>", re.S)
+# Quotes enclose a value only right after its equals sign.
+TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*+\"[^\"]*\"|=\s*+'[^']*'|=)*+)>|<[!?][^>]*>", re.S)
+UNFINISHED = re.compile(r"<(?:/?[a-zA-Z]|[!?])")
 HIDDEN = set("script style noscript template iframe svg textarea title head".split())  # their text is never shown as text
 RAW = set("script style textarea title iframe noscript".split())  # tags inside are text
-APART = set("nav footer aside form menu dialog button select".split())
+APART = set("nav footer aside menu dialog button select".split())
+INSIDE_LINES = set("script style noscript template iframe svg textarea button select".split())  # do not end a paragraph
 PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption td th caption".split())
 BLOCKS = PROSE | APART | HIDDEN | set(
-    "html body main article header section div ul ol dl table thead tbody tfoot tr figure address details summary hr".split())
+    "html body form main article header section div ul ol dl table thead tbody tfoot tr figure address details summary hr".split())
 MAIN = {"article", "main"}
 WHOLE = MAIN | {"html", "body"}  # never dropped for their labels
 PARAGRAPHS = {"p", "pre", "blockquote"}
@@ -44,13 +48,19 @@ class Element:
 
 
 def parse(html: str | None) -> Element:
-    """Tree of the block elements. Inline tags are dropped; missing and stray end tags are tolerated."""
+    """Tree of the block elements. Inline tags are dropped; missing and stray end tags are tolerated.
+
+    A tag that never ends takes the rest of the page with it, as in browsers.
+    """
     html = html or ""
     root = Element("page")
-    stack, pos, end = [root], 0, len(html)
+    stack, pos, end, opened_tags = [root], 0, len(html), Counter()
     while pos < end:
         opened = html.find("<", pos)
         token = TOKEN.match(html, opened) if opened >= 0 else None
+        if not token and opened >= 0 and UNFINISHED.match(html, opened):
+            stack[-1].parts.append(unescape(html[pos:opened]))
+            break
         if not token:  # text up to and with a sign that opens no tag
             until = opened + 1 if opened >= 0 else end
             stack[-1].parts.append(unescape(html[pos:until]))
@@ -64,12 +74,15 @@ def parse(html: str | None) -> Element:
         if tag not in BLOCKS:
             continue
         if token[1]:
-            at = next((k for k in range(len(stack) - 1, 0, -1) if stack[k].tag == tag), 0)
-            if at:
-                del stack[at:]
+            while opened_tags[tag]:
+                last = stack.pop().tag
+                opened_tags[last] -= 1
+                if last == tag:
+                    break
             continue
-        if stack[-1].tag == "p" or (tag in ("li", "td", "th", "tr", "dt", "dd") and stack[-1].tag == tag):
-            stack.pop()  # a paragraph or item ends where the next block starts
+        if stack[-1].tag == "p" and tag not in INSIDE_LINES or (
+                tag in ("li", "td", "th", "tr", "dt", "dd") and stack[-1].tag == tag):
+            opened_tags[stack.pop().tag] -= 1  # a paragraph or item ends where the next block starts
         labels = " ".join(a or b or c for a, b, c in NAMES.findall(token[3])) if token[3] else ""
         element = Element(tag, labels)
         stack[-1].parts.append(element)
@@ -78,26 +91,41 @@ def parse(html: str | None) -> Element:
             pos = close.end() if close else end
         elif tag != "hr" and not token[3].endswith("/"):
             stack.append(element)
+            opened_tags[tag] += 1
     return root
 
 
-def lay_out(element: Element, blocks: list[tuple[str, str]], spans: list[tuple[Element, int, int]]) -> None:
-    """Append the text blocks below, each with its tag, and the elements below, each with the range of its blocks.
+def lay_out(root: Element) -> tuple[list[tuple[str, str]], list[tuple[Element, int, int]]]:
+    """The text blocks of the tree, each with its tag, and the elements, each with the range of its blocks.
 
     Menus, footers and hidden elements are not entered.
     """
+    blocks: list[tuple[str, str]] = []
+    spans: list[tuple[Element, int, int]] = []
     run: list[str] = []
-    for part in [*element.parts, None]:
-        if isinstance(part, str):
-            run.append(part)
-            continue
+
+    def end_block(tag: str) -> None:
         if text := " ".join("".join(run).split()):
-            blocks.append((element.tag, text))
-        run = []
-        if part and part.tag not in HIDDEN and part.tag not in APART:
-            start = len(blocks)
-            lay_out(part, blocks, spans)
-            spans.append((part, start, len(blocks)))
+            blocks.append((tag, text))
+        run.clear()
+
+    entered = [(root, iter(root.parts), 0)]
+    while entered:
+        element, parts, start = entered[-1]
+        for part in parts:
+            if isinstance(part, str):
+                run.append(part)
+            elif part.tag not in INSIDE_LINES:
+                end_block(element.tag)
+                if part.tag not in HIDDEN and part.tag not in APART:
+                    entered.append((part, iter(part.parts), len(blocks)))
+                    break
+        else:
+            end_block(element.tag)
+            entered.pop()
+            if entered:
+                spans.append((element, start, len(blocks)))
+    return blocks, spans
 
 
 def sums(values) -> list[int]:
@@ -105,6 +133,15 @@ def sums(values) -> list[int]:
     return [0, *accumulate(values)]
 
 
+def covered(ranges, size: int) -> list[bool]:
+    """For each place below ``size``, whether any range holds it."""
+    steps = [0] * (size + 1)
+    for start, stop in ranges:
+        steps[start] += 1
+        steps[stop] -= 1
+    return [depth > 0 for depth in accumulate(steps[:size])]
+
+
 def running_text(block: tuple[str, str]) -> bool:
     return bool(block[1]) and (block[0] in PARAGRAPHS or len(block[1]) >= LONG)
 
@@ -112,28 +149,31 @@ def running_text(block: tuple[str, str]) -> bool:
 def article_blocks(html: str | None) -> tuple[list[tuple[str, str]], list[tuple[Element, int, int]]]:
     """The page's blocks and elements as from ``lay_out``; blocks that are no article text are blank.
 
-    These are blocks of elements whose labels say so, and headers outside
-    articles. An element that holds most of the running text stays whatever its labels.
+    These are blocks of forms, of elements whose labels say so, and of headers
+    outside articles. An element that holds most of the running text stays whatever its labels.
     """
-    blocks, spans = [], []
-    lay_out(parse(html), blocks, spans)
+    blocks, spans = lay_out(parse(html))
     prose = sums(len(b[1]) if running_text(b) else 0 for b in blocks)
-    inside = [False] * len(blocks)
-    for element, start, stop in spans:
-        if element.tag in MAIN:
-            inside[start:stop] = [True] * (stop - start)
-    dropped = [False] * len(blocks)
-    for element, start, stop in spans:
-        named = element.tag not in WHOLE and any(map(LABEL.fullmatch, element.labels.split()))
-        if start < stop and (named or element.tag == "header" and not inside[start]) and (
-                2 * (prose[stop] - prose[start]) <= prose[-1]):
-            dropped[start:stop] = [True] * (stop - start)
+    inside = covered([(start, stop) for element, start, stop in spans if element.tag in MAIN], len(blocks))
+
+    def unwanted(element: Element, start: int) -> bool:
+        return element.tag == "form" or element.tag == "header" and not inside[start] or (
+            element.tag not in WHOLE and any(map(LABEL.fullmatch, element.labels.split())))
+
+    dropped = covered([(start, stop) for element, start, stop in spans if start < stop
+                       and 2 * (prose[stop] - prose[start]) <= prose[-1] and unwanted(element, start)], len(blocks))
     return [(tag, "" if gone else text) for (tag, text), gone in zip(blocks, dropped)], spans
 
 
-def subtree_hash(element: Element, blocks: list[tuple[str, str]]) -> int:
-    text = "\n".join(text for _, text in blocks if text)
-    return xxhash.xxh64_intdigest(f"{element.tag} {element.labels} {text}".encode("utf-8", "surrogatepass")) >> 1
+MODULUS, BASE = 2 ** 61 - 1, 1_000_003
+
+
+def sequence_hashes(marks: list[int]):
+    """A function that hashes the marks of any range in one step; zeros do not count."""
+    counts, hashes = sums(mark > 0 for mark in marks), [0]
+    for mark in marks:
+        hashes.append((hashes[-1] * BASE + mark) % MODULUS if mark else hashes[-1])
+    return lambda start, stop: (hashes[stop] - hashes[start] * pow(BASE, counts[stop] - counts[start], MODULUS)) % MODULUS
 
 
 def template_candidates(blocks: list, spans: list) -> list[tuple[int, int, int, int]]:
@@ -147,7 +187,7 @@ def template_candidates(blocks: list, spans: list) -> list[tuple[int, int, int,
     size = sums(len(text) for _, text in blocks)
     marks = [xxhash.xxh64_intdigest(text.encode("utf-8", "surrogatepass")) if text else 0 for _, text in blocks]
     every, prose = sums(marks), sums(m if running_text(b) else 0 for m, b in zip(marks, blocks))
-    out = []
+    held_text, out = sequence_hashes(marks), []
     for element, start, stop in spans:
         held = size[stop] - size[start]
         if element.tag in PROSE or not held:
@@ -156,18 +196,17 @@ def template_candidates(blocks: list, spans: list) -> list[tuple[int, int, int,
         if not around and 2 * held <= size[-1]:
             around = every[-1] - every[stop] + every[start]
         if around:
-            out.append((subtree_hash(element, blocks[start:stop]), around % 2 ** 63, start, stop))
+            name = f"{element.tag} {element.labels} {held_text(start, stop)}".encode("utf-8", "surrogatepass")
+            out.append((xxhash.xxh64_intdigest(name) >> 1, around % 2 ** 63, start, stop))
     return out
 
 
 def main_text(html: str | None, template=()) -> str:
     """The page's article text: one line per block, without the subtrees whose hashes are in ``template``."""
     template, (blocks, spans) = set(template), article_blocks(html)
-    texts = [text for _, text in blocks]
-    for key, _, start, stop in template_candidates(blocks, spans) if template else ():
-        if key in template:
-            texts[start:stop] = [""] * (stop - start)
-    return "\n".join(filter(None, texts))
+    found = template_candidates(blocks, spans) if template else []
+    gone = covered([(start, stop) for key, _, start, stop in found if key in template], len(blocks))
+    return "\n".join(text for (_, text), out in zip(blocks, gone) if text and not out)
 
 
 def site_templates(pages: DataFrame, least_pages: int = 5) -> DataFrame:

@@ -1,5 +1,7 @@
 """Web pages, vectors and the corpus pipeline, on small made-up rows and the sample tables."""
 
+import time
+
 import numpy as np
 
 import corpus_pipeline
@@ -24,6 +26,19 @@ def test_labels_name_only_what_they_hold():
         assert page_text.main_text(page) == "The article has two sentences. This is one."
 
 
+def test_broken_and_unusual_pages():
+    text = "The article has two sentences. This is one."
+    for page, want in ((f"<form action=x><p>{text}</p><input><form><p>Search</p></form></form>", text),
+                       (f"<p title=it's>{text}", text), (f'<p title="a > b">{text}<b', text),
+                       (f"<p>One <svg><path/></svg>two<script>x</script> <button>Go</button>three<p>{text}", f"One two three\n{text}"),
+                       ("<article>" + "<div>" * 10_000 + text, text), ("x" + "<a " * 100_000, "x"), ("x" + "<!" * 100_000, "x"),
+                       ("<div class=menu>" * 10_000 + f"</p>" * 10_000 + f"<p>{text}", text),
+                       ('<a href="x' * 50_000 + f">{text}", text)):
+        began = time.monotonic()
+        assert page_text.main_text(page, [1]) == want
+        assert time.monotonic() - began < 5
+
+
 def test_text_outside_articles_is_kept():
     page = "<header>Site</header><div><p>The main text stands here.</p></div><article><header>A</header>b</article><article>c"
     assert page_text.main_text(page) == "The main text stands here.\nA\nb\nc"
