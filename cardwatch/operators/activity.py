@@ -67,10 +67,13 @@ def terminal_rejection_rate(facts: DataFrame) -> DataFrame:
 
 def client_spend_profile(enriched: DataFrame) -> DataFrame:
     """Per client: volume, successful money, first and last activity, cards and terminals used."""
-    return enriched.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("txn_count"),
-        _money_sum(F.when(_is("SUCCESS"), F.col("amount"))).alias("success_amount"),
-        F.min("event_dt").alias("first_event_dt"), F.max("event_dt").alias("last_event_dt"),
+    # One row per card and terminal first, so that the distinct counts need not copy every transaction.
+    uses = enriched.groupBy("client_id", "card_num", "terminal").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(_is("SUCCESS"), F.col("amount"))).alias("amount"),
+        F.min("event_dt").alias("first"), F.max("event_dt").alias("last"))
+    return uses.groupBy("client_id").agg(
+        F.sum("n").alias("txn_count"), _money_sum(F.col("amount")).alias("success_amount"),
+        F.min("first").alias("first_event_dt"), F.max("last").alias("last_event_dt"),
         F.count_distinct("card_num").alias("distinct_cards"),
         F.count_distinct("terminal").alias("distinct_terminals"))
 

@@ -51,11 +51,10 @@ def orphan_transactions(facts: DataFrame, cards: DataFrame, accounts: DataFrame,
     account_links = accounts.select(F.col("account").alias("card_account"), F.col("client").alias("acct_client"),
                                     F.lit(True).alias("account_ok"))
     client_links = clients.select(F.col("client_id").alias("acct_client"), F.lit(True).alias("client_ok"))
-    linked = (facts.select("transaction_id", "card_num")
-              .join(card_links, "card_num", "left")
-              .join(account_links, "card_account", "left")
-              .join(client_links, "acct_client", "left"))
-    reason = (F.when(F.col("card_ok").isNull(), F.lit("unknown_card"))
-               .when(F.col("account_ok").isNull(), F.lit("unknown_account"))
-               .when(F.col("client_ok").isNull(), F.lit("unknown_client")))
+    # What each known card lacks follows from the master tables alone; the facts are joined once.
+    cards_seen = (card_links.join(account_links, "card_account", "left").join(client_links, "acct_client", "left")
+                  .select("card_num", "card_ok", F.when(F.col("account_ok").isNull(), F.lit("unknown_account"))
+                          .when(F.col("client_ok").isNull(), F.lit("unknown_client")).alias("missing")))
+    linked = facts.select("transaction_id", "card_num").join(cards_seen, "card_num", "left")
+    reason = F.when(F.col("card_ok").isNull(), F.lit("unknown_card")).otherwise(F.col("missing"))
     return linked.select("transaction_id", "card_num", reason.alias("reason")).filter(F.col("reason").isNotNull())

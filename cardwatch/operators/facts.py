@@ -111,13 +111,14 @@ def validate_transaction_feed(feed: DataFrame) -> DataFrame:
 def duplicate_transaction_ids(feed: DataFrame) -> DataFrame:
     """Transaction IDs held by more than one feed row, within or across files."""
     others = [c for c in FEED_COLUMNS if c not in ("transaction_id", "file_name")]
-    variants = feed.groupBy("transaction_id", "file_name", *others).agg(F.count(F.lit(1)).alias("n"))
+    repeated = feed.groupBy("transaction_id").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1")
+    variants = feed.join(repeated, "transaction_id", "left_semi").groupBy("transaction_id", "file_name", *others).agg(F.count(F.lit(1)).alias("n"))
     per_id = variants.groupBy("transaction_id").agg(
         F.sum("n").alias("row_count"),
         F.count_distinct("file_name").alias("file_count"),
         F.count_distinct(F.struct(*others)).alias("contents"),
     )
-    return per_id.filter(F.col("row_count") > 1).select(
+    return per_id.select(
         F.col("transaction_id").cast("bigint"),
         F.col("row_count").cast("bigint"),
         F.col("file_count").cast("bigint"),

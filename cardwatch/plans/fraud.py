@@ -50,9 +50,16 @@ def rule_inputs(spark: SparkSession, data_dir: str, point_in_time: bool = False)
     return ru.attach_city_profile(enriched, city)
 
 
+def rule_hits(spark: SparkSession, data_dir: str, run_time: str, rules=ru.ALL_RULES,
+              point_in_time: bool = False) -> DataFrame:
+    """Hits of the given rules over the stored tables, with the transaction and client behind each."""
+    inp = load_inputs(spark, data_dir)
+    return ru.rule_hits(rule_inputs(spark, data_dir, point_in_time), run_time, rules=rules,
+                        people=en.card_profile(inp.cards, inp.accounts, inp.clients))
+
+
 def _rule(spark, data_dir, rule, run_time):
-    hits = ru.rule_hits(rule_inputs(spark, data_dir), run_time, rules=(rule,))
-    return ru.report_rows(hits)
+    return ru.report_rows(rule_hits(spark, data_dir, run_time, rules=(rule,)))
 
 
 def rule_invalid_passport(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
@@ -78,20 +85,20 @@ def rule_amount_guessing(spark: SparkSession, data_dir: str, run_time: str = DEF
 def rule_different_city_point_in_time(spark: SparkSession, data_dir: str,
                                       run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Different-city rule using the terminal's city valid on the transaction's day."""
-    hits = ru.rule_hits(rule_inputs(spark, data_dir, point_in_time=True), run_time, rules=(ru.DIFFERENT_CITY,))
+    hits = rule_hits(spark, data_dir, run_time, rules=(ru.DIFFERENT_CITY,), point_in_time=True)
     return ru.report_rows(hits)
 
 
 def flagged_transactions(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Every rule hit with the transaction behind it."""
-    hits = ru.rule_hits(rule_inputs(spark, data_dir), run_time)
+    hits = rule_hits(spark, data_dir, run_time)
     return hits.select("transaction_id", "event_dt", "passport", "card_num", "terminal", "amount", "oper_result",
                        "event_type")
 
 
 def fraud_report(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """All four rules' hits in one report stamped with the run time."""
-    return ru.report_rows(ru.rule_hits(rule_inputs(spark, data_dir), run_time))
+    return ru.report_rows(rule_hits(spark, data_dir, run_time))
 
 
 def fraud_daily_summary(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
@@ -111,13 +118,13 @@ def multi_rule_passports(spark: SparkSession, data_dir: str, run_time: str = DEF
 
 def fraud_amount_exposure_daily(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Money in flagged transactions per event day and rule."""
-    return rp.amount_exposure_daily(ru.rule_hits(rule_inputs(spark, data_dir), run_time))
+    return rp.amount_exposure_daily(rule_hits(spark, data_dir, run_time))
 
 
 def fraud_summary_by_city_day(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Rule hits per event day, terminal city and rule."""
     inp = load_inputs(spark, data_dir)
-    hits = ru.rule_hits(rule_inputs(spark, data_dir), run_time)
+    hits = rule_hits(spark, data_dir, run_time)
     return rp.summary_by_city_day(hits, te.latest_terminal_city(inp.terminal_snapshots))
 
 
@@ -131,13 +138,13 @@ def common_point_of_compromise(spark: SparkSession, data_dir: str, run_time: str
                                window_days: int = 7) -> DataFrame:
     """Terminals where several later-flagged cards were used shortly before their first hit."""
     inp = load_inputs(spark, data_dir)
-    hits = ru.rule_hits(rule_inputs(spark, data_dir), run_time)
+    hits = rule_hits(spark, data_dir, run_time)
     return rp.common_point_of_compromise(hits, fa.clean_transactions(inp.txn_feed), window_days=window_days)
 
 
 def fraud_rule_overlap(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Per day, transactions flagged by more than one rule, counted per combination of rules."""
-    return rp.rule_overlap(ru.rule_hits(rule_inputs(spark, data_dir), run_time))
+    return rp.rule_overlap(rule_hits(spark, data_dir, run_time))
 
 
 def orphan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

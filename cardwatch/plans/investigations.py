@@ -11,7 +11,7 @@ from cardwatch.functions.parsing import date_from_file_name
 from cardwatch.operators import blacklist as bl, enrich as en, facts as fa, history, meetings, reports as rp, rules as ru
 from cardwatch.operators import terminals as te
 from cardwatch.plans import sql_common as sc
-from cardwatch.plans.fraud import DEFAULT_RUN_TIME, enrich_transactions, rule_inputs
+from cardwatch.plans.fraud import DEFAULT_RUN_TIME, enrich_transactions, rule_hits, rule_inputs
 from cardwatch.session import checkpoint_root, scratch_dir
 from cardwatch.sources.tables import load_inputs
 
@@ -80,7 +80,7 @@ def transaction_history_features(spark: SparkSession, data_dir: str) -> DataFram
 
 def spend_after_first_alert(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """Money spent on each card after its first fraud hit: what blocking it at once would have saved."""
-    hits = ru.rule_hits(rule_inputs(spark, data_dir), run_time)
+    hits = rule_hits(spark, data_dir, run_time)
     return rp.spend_after_first_alert(hits, fa.clean_transactions(load_inputs(spark, data_dir).txn_feed))
 
 
