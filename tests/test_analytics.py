@@ -83,16 +83,16 @@ def test_card_clusters_cover_every_card(spark, sf001):
     assert again == {r.card_num: r.cluster for r in rows}
 
 
-def test_fraud_model_held_out_auc(spark, sf001):
-    from cardwatch.operators import models, rules as ru
-    from cardwatch.plans.analytics import _terminal_attributes
-    from cardwatch.sources.tables import load_inputs
-    enriched = fraud.rule_inputs(spark, sf001)
-    hits = ru.rule_hits(enriched, fraud.DEFAULT_RUN_TIME)
-    feats = models.transaction_features(enriched, _terminal_attributes(load_inputs(spark, sf001).terminal_snapshots))
-    scored, auc = models.train_risk_model(feats, hits)
-    assert auc > 0.8, auc
-    assert scored.filter(F.col("split") == "test").count() > 0
+def test_fraud_model_beats_earlier_alerts_on_later_days(spark, sf001):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from cardwatch.operators import models
+    features = analytics.fraud_risk_features(spark, sf001)
+    scored = models.train_risk_model(features)
+    later = scored.filter(F.col("split") == "test").join(features.select("transaction_id", "card_alerts"), "transaction_id")
+    area = [BinaryClassificationEvaluator(labelCol="label", rawPredictionCol=c).evaluate(later) for c in ("score", "card_alerts")]
+    assert area[0] > 0.7 and area[0] > area[1] + 0.01, area
+    assert scored.count() == scored.select("transaction_id").distinct().count()
 
 
 def test_late_recompute_final_matches_report(spark, sf0001):
