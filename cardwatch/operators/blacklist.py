@@ -19,6 +19,20 @@ def earliest_blacklist(feed: DataFrame) -> DataFrame:
         F.to_date(F.min("date")).alias("entry_dt"))
 
 
+def listing_periods(feed: DataFrame) -> DataFrame:
+    """Per passport, the listing date that was known in each period: ``known_from`` and ``known_to`` (null: still).
+
+    ``feed`` carries each file's day as ``file_day``. A row arises only when a
+    file brings an earlier date, so the cumulative files do not multiply it.
+    """
+    days = feed.filter("file_day is not null").groupBy(F.col("passport").alias("passport_num"), "file_day").agg(F.min("date").alias("date"))
+    by_day = Window.partitionBy("passport_num").orderBy("file_day")
+    known = days.select("passport_num", F.col("file_day").alias("known_from"), F.to_date(F.min("date").over(by_day)).alias("entry_dt"))
+    order = Window.partitionBy("passport_num").orderBy("known_from")
+    changes = known.withColumn("before", F.lag("entry_dt").over(order)).filter(~F.col("entry_dt").eqNullSafe(F.col("before")))
+    return changes.withColumn("known_to", F.date_sub(F.lead("known_from").over(order), 1)).drop("before")
+
+
 def feed_changes(rows: DataFrame, key: str) -> DataFrame:
     """Per file, ordered by the date in its name: rows, distinct keys, keys added and dropped.
 
