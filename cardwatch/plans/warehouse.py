@@ -272,11 +272,16 @@ def _rule_input(spark: SparkSession, wh: Warehouse, facts: DataFrame) -> DataFra
     return ru.attach_city_profile(enriched, city)
 
 
+def store_report(report: DataFrame, wh: Warehouse, run_time: str) -> None:
+    """Replace the stored report of ``run_time``."""
+    report.withColumn("event_date", F.to_date("event_dt")).write.mode("overwrite").partitionBy("event_date").parquet(
+        f"{wh.report}/run={run_label(run_time)}")
+
+
 def write_report(spark: SparkSession, wh: Warehouse, run_time: str) -> None:
     """Evaluate the four rules over all facts and replace the report of ``run_time``."""
     hits = ru.rule_hits(_rule_input(spark, wh, read_facts(spark, wh)), run_time)
-    report = ru.report_rows(hits).withColumn("event_date", F.to_date("event_dt"))
-    report.write.mode("overwrite").partitionBy("event_date").parquet(f"{wh.report}/run={run_label(run_time)}")
+    store_report(ru.report_rows(hits), wh, run_time)
 
 
 def write_summary(spark: SparkSession, wh: Warehouse, run_time: str) -> None:
