@@ -64,13 +64,16 @@ def cheapest_flow(groups: dict, quotas: dict, most: int) -> dict:
     for source, words in quotas.items():
         arc(("source", source), "to", float(words), 0.0)
     height = defaultdict(float)
+    near = {a: sorted(out[a], key=repr) for a in out}
     while True:
         far, back, heap, order = {"from": 0.0}, {}, [(0.0, 0, "from")], 0
         while heap:
             d, _, a = heapq.heappop(heap)
+            if a == "to":
+                break  # what lies farther cannot be on the path
             if d > far[a]:
                 continue
-            for b in sorted(out[a], key=repr):
+            for b in near[a]:
                 if cap[a, b] > 1e-6 and d + cost[a, b] + height[a] - height[b] < far.get(b, float("inf")) - 1e-9:
                     far[b], back[b], order = d + cost[a, b] + height[a] - height[b], a, order + 1
                     heapq.heappush(heap, (far[b], order, b))

@@ -23,15 +23,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest ID of each group of near duplicates, and one row of each ID.
+    """Keep one document of each group of near duplicates: the one with the smallest ID.
 
-    A null ID is kept only where its whole group has no ID.
+    Rows are told apart by ID and text, so documents without an ID and different
+    texts under one ID all stay unless they are near duplicates.
     """
-    groups = near_duplicates.near_duplicate_groups(docs, shingle=3, distance=3)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    rows = docs.select(COLUMNS).join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(
-        F.col("_kept")), "left_semi")
-    return rows.dropDuplicates(["doc_id"])
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    docs = docs.select(*COLUMNS, row.alias("_row"))
+    groups = near_duplicates.near_duplicate_groups(docs, doc_id="_row", shingle=3, distance=3)
+    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
+    return docs.join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(COLUMNS)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
