@@ -26,25 +26,83 @@ NEEDED = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]", "card": r"(?:[0-9][\x20-
 BYTE = "0*(?:[0-9]{1,2}|1[0-9]{2}|2[0-4][0-9]|25[0-5])"
 IDENTIFIER = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+(?:\x20\(?[0-9][0-9().-]*+)*+"
 SPAN = "struct<start:int,stop:int,value:string,cue:string>"
-CUE_REACH = 60
+LAST_WORD = r"(?<!\S)(\S++)\s*+$"
+BLOCK = 256
+
+
+def _no_spans() -> Column:
+    return F.array().cast(f"array<{SPAN}>")
+
+
+def _bound(value: Column, use) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(items: Column, state: Column, none: Column, step, view=None) -> Column:
+    """Go through ``items`` in order and return the list of all that the steps give out.
+
+    ``step(state, item, view)`` returns the next state and a list, as ``state`` and ``out``;
+    ``none`` is an empty list of its kind. Adding to a list copies it, so items are taken in
+    blocks whose lists are joined at the end. ``view(state, block)`` is worked out once a block.
+    """
+    def pack(next_state, out):
+        return F.struct(next_state.alias("state"), out.alias("out"))
+
+    def add(seen):
+        return lambda acc, item: _bound(step(acc["state"], item, seen), lambda new: pack(
+            new["state"], F.concat(acc["out"], new["out"])))
+
+    def block(items):
+        def take(acc, k):
+            part = F.slice(items, k * BLOCK + 1, F.lit(BLOCK))
+            return _bound(part, lambda part: _bound(view(acc["state"], part) if view else F.lit(0), lambda seen: _bound(
+                F.aggregate(part, pack(acc["state"], none), add(seen)),
+                lambda done: pack(done["state"], F.concat(acc["out"], F.array(done["out"]))))))
+
+        last = F.floor((F.size(items) - 1) / BLOCK).cast("int")
+        start = pack(state, F.slice(F.array(none), 1, 0))
+        parts = F.aggregate(F.sequence(F.lit(0), last), start, take, lambda acc: acc["out"])
+        return F.when(F.size(items) > 0, F.flatten(parts)).otherwise(none)
+
+    return _bound(items, block)
 
 
 def _found(text: Column, pattern: str, needed: str) -> Column:
     """Every match with its place in characters and the word before it."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
-    def step(acc, pair):
-        begin = acc["at"] + F.length(pair["gap"])
-        end = begin + F.length(pair["value"])
-        cue = F.lower(F.regexp_extract(F.right(pair["gap"], F.lit(CUE_REACH)), r"(\S+)\s*$", 1))
+    def step(at, pair, _):
+        begin = at + F.length(pair["gap"])
+        end = begin + F.coalesce(F.length(pair["value"]), F.lit(0))
+        cue = F.lower(F.regexp_extract(pair["gap"], LAST_WORD, 1))
         span = F.struct(begin.alias("start"), end.alias("stop"), pair["value"].alias("value"), cue.alias("cue"))
-        return F.when(pair["value"].isNull(), acc).otherwise(
-            F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans")))
+        return F.struct(end.alias("state"), F.array(span).alias("out"))
+
+    spans = F.filter(_running(pairs, F.lit(0), _no_spans(), step), lambda s: s["value"].isNotNull())
+    return F.when(text.rlike(needed), spans).otherwise(_no_spans())
 
-    spans = F.aggregate(pairs, start, step, lambda acc: acc["spans"])
-    return F.when(text.rlike(needed), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
+
+def _outside(spans: Column, known: Column) -> Column:
+    """The spans, which do not overlap each other, that overlap none of the known ones."""
+    def marked(other):
+        return lambda s: F.struct(s["start"].alias("start"), F.lit(other).alias("other"), s.alias("span"))
+
+    def step(state, item, _):
+        # A span waits until the next one starts, as known ones may still start inside it.
+        span, waiting, reach = item["span"], state["waiting"], state["reach"]
+        hit = F.when(span["start"] < waiting["stop"], F.lit(None)).otherwise(waiting)
+        known = F.struct(F.greatest(reach, span["stop"]).alias("reach"), hit.alias("waiting"))
+        new = F.struct(reach.alias("reach"), F.when(span["start"] >= reach, span).alias("waiting"))
+        return F.when(item["other"], F.struct(new.alias("state"), F.array(waiting).alias("out"))).otherwise(
+            F.struct(known.alias("state"), _no_spans().alias("out")))
+
+    end = F.lit(2 ** 31 - 1)
+    last = F.array(F.struct(end.alias("start"), end.alias("stop"), F.lit("").alias("value"), F.lit("").alias("cue")))
+    items = F.array_sort(F.concat(F.transform(known, marked(False)), F.transform(F.concat(spans, last), marked(True))))
+    start = F.struct(F.lit(0).alias("reach"), F.lit(None).cast(SPAN).alias("waiting"))
+    return F.array_compact(_running(items, start, _no_spans(), step))
 
 
 def _digits(value: Column) -> Column:
@@ -98,8 +156,7 @@ def _searched(docs: DataFrame, text: str) -> DataFrame:
     out = docs.withColumns({f"_{k}": F.filter(_found(body, p, NEEDED[k]), _passes(k))
                             for k, p in FORMATS.items()} | {"_other": _found(body, IDENTIFIER, "[0-9@]")})
     known = F.concat(*(F.col(f"_{k}") for k in FORMATS))
-    free = F.filter("_other", lambda s: ~F.exists(known, lambda b: (b["start"] < s["stop"]) & (s["start"] < b["stop"])))
-    return out.withColumn("_other", free)
+    return out.withColumn("_other", F.when(F.size("_other") > 0, _outside(F.col("_other"), known)).otherwise(_no_spans()))
 
 
 def learn_cues(docs: DataFrame, text: str = "text", rounds: int = 3, trust: float = 0.75) -> DataFrame:
@@ -177,14 +234,18 @@ def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in angle brackets; overlapping spans become one."""
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["stop"].alias("stop"),
                                                                  s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(acc, s):
-        gap = F.substring(text, acc["at"] + 1, s["start"] - acc["at"])
-        return F.when(s["start"] < acc["at"], F.struct(F.greatest(acc["at"], s["stop"]).alias("at"), acc["out"].alias(
-            "out"))).otherwise(F.struct(s["stop"].alias("at"), F.concat(
-                acc["out"], gap, F.lit("<"), F.upper(s["kind"]), F.lit(">")).alias("out")))
+    def view(at, block):
+        # Places are counted from the start of a text, so each block looks at its own piece of it.
+        return F.struct(at.alias("from"), F.substring(text, at + 1, F.element_at(block, -1)["start"] - at).alias("text"))
+
+    def step(at, s, seen):
+        gap = F.substring(seen["text"], at - seen["from"] + 1, s["start"] - at)
+        mark = F.concat(gap, F.lit("<"), F.upper(s["kind"]), F.lit(">"))
+        return F.struct(F.greatest(at, s["stop"]).alias("state"), F.when(s["start"] < at, F.array().cast(
+            "array<string>")).otherwise(F.array(mark)).alias("out"))
 
-    done = F.aggregate(ordered, start, step, lambda acc: F.concat(acc["out"], F.substring(
-        text, acc["at"] + 1, F.length(text))))
+    pieces = _running(ordered, F.lit(0), F.array().cast("array<string>"), step, view)
+    end = F.array_max(F.transform(spans, lambda s: s["stop"]))
+    done = F.concat(F.array_join(pieces, ""), F.substring(text, end + 1, F.length(text)))
     return F.when(F.size(spans) > 0, done).otherwise(text)

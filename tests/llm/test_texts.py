@@ -159,6 +159,32 @@ def test_cues_find_identifiers_in_other_formats(spark):
     assert personal_data.learn_cues(table(spark, [])).isEmpty()
 
 
+def test_long_lists_of_numbers_equal_plain_search(spark):
+    # Made-up addresses and numbers; some identifiers overlap known formats, some lie between them.
+    rng = np.random.default_rng(8)
+    parts = ["10.0.0.7", "+1 (212) 555-1000", "a@b.cd", "(10.1.1.1)", "n5", "030 5551234", "é", "4111 1111 1111 1111", "x 7 +1 2345678"]
+    texts = [" ".join(rng.choice(parts, n)) for n in (1, 255, 256, 257, 5000)]
+    found = personal_data._searched(table(spark, enumerate(texts)).drop("spans"), "text")
+    found = personal_data.with_personal_data(found.select("text", F.expr("transform(_other, s -> s.start)").alias("free")), into="spans")
+    for r in found.select("text", "free", "spans", personal_data.redacted(F.col("text"), F.col("spans")).alias("clean")).collect():
+        known = np.zeros(len(r["text"]) + 1, bool)
+        clean, at = [], 0
+        for s in sorted(r["spans"], key=lambda s: (s["start"], s["stop"])):
+            known[s["start"]:s["stop"]] = True
+            if s["start"] >= at:
+                clean.append(r["text"][at:s["start"]] + f"<{s['kind'].upper()}>")
+            at = max(at, s["stop"])
+        assert r["clean"] == "".join(clean) + r["text"][at:]
+        matches = re.finditer(personal_data.IDENTIFIER, r["text"])
+        assert r["free"] == [m.start() for m in matches if not known[m.start():m.end()].any()]
+
+
+def test_cue_may_be_a_long_word(spark):
+    long = "number" * 20 + ":"  # phone numbers are made up
+    rows = [(k, f"{long} +1 (212) 555-{1000 + k} x") for k in range(40)]
+    assert [tuple(r) for r in personal_data.learn_cues(table(spark, rows)).collect()] == [(long, "phone")]
+
+
 def test_rare_kind_of_data_has_cues(spark):
     # Made-up addresses and numbers.
     rows = [(k, " ".join(f"mail: u{k}x{j}@example.org and" for j in range(1000))) for k in range(20)]
