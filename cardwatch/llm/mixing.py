@@ -9,14 +9,13 @@ source; a seeded order then picks the documents.
 
 from __future__ import annotations
 
-import heapq
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cardwatch.session import checkpoint_root
 
-WORD = r"[^\x20\x09-\x0D]+"
+LEAST = 1e-6  # flows and quotas below this many words count as none
 
 
 def word_count(text: str) -> Column:
@@ -43,72 +42,79 @@ def share_targets(sizes: dict, weights: dict, most: float) -> dict:
 def cheapest_flow(groups: dict, quotas: dict, most: int) -> dict:
     """Words to take from each group for each source: {(group, source): words}.
 
-    ``groups`` maps a tuple of sources to its number of words. Words flow along
-    the cheapest path first; the k-th repetition of a group costs k*k, so
-    repetitions spread evenly. Dijkstra's search with node potentials finds the
-    path, and every step uses up an arc or a quota.
+    ``groups`` maps a tuple of sources to its number of words. Each repetition of
+    a group costs more than the one before, and equally much for all groups. The
+    cheapest flow therefore takes as much as possible without repetition, adds as
+    much as possible with one repetition, and so on: more flow never takes words
+    back from a group, it only sends them to other sources.
     """
-    cap, cost, out = {}, {}, defaultdict(set)
-
-    def arc(a, b, words, price):
-        cap[a, b], cap[b, a], cost[a, b], cost[b, a] = words, 0.0, price, -price
-        out[a].add(b)
-        out[b].add(a)
-
-    for g, words in groups.items():
-        for k in range(most):
-            arc("from", (g, k), float(words), float(k * k))
-            arc((g, k), ("group", g), float(words), 0.0)
+    order = sorted(groups, key=repr)
+    members, room, flow = defaultdict(list), dict(quotas), {(g, s): 0.0 for g in order for s in g}
+    for g in order:
         for source in g:
-            arc(("group", g), ("source", source), float("inf"), 0.0)
-    for source, words in quotas.items():
-        arc(("source", source), "to", float(words), 0.0)
-    height = defaultdict(float)
-    near = {a: sorted(out[a], key=repr) for a in out}
-    while True:
-        far, back, heap, order = {"from": 0.0}, {}, [(0.0, 0, "from")], 0
-        while heap:
-            d, _, a = heapq.heappop(heap)
-            if a == "to":
-                break  # what lies farther cannot be on the path
-            if d > far[a]:
+            members[source].append(g)
+    left = dict.fromkeys(order, 0.0)
+    for _ in range(most):
+        left = {g: left[g] + groups[g] for g in order}
+        while level := _levels(left, room, members, flow):
+            _push(left, room, members, flow, level)
+    return flow
+
+
+def _levels(left: dict, room: dict, members: dict, flow: dict) -> dict:
+    """Steps from groups with words left to each group and source, up to the first sources with room; empty if none."""
+    edge = [g for g in left if left[g] > LEAST]
+    level = {("group", g): 0 for g in edge}
+    step = 1
+    while edge:
+        reached = []
+        for source in (s for g in edge for s in g):
+            if ("source", source) not in level:
+                level["source", source] = step
+                reached.append(source)
+        if any(room[s] > LEAST for s in reached):
+            return level
+        edge = []
+        for source in reached:
+            for g in members[source]:
+                if flow[g, source] > LEAST and ("group", g) not in level:
+                    level["group", g] = step + 1
+                    edge.append(g)
+        step += 2
+    return {}
+
+
+def _push(left: dict, room: dict, members: dict, flow: dict, level: dict) -> None:
+    """Send words along all shortest paths; a way that led nowhere is not tried again."""
+    tried: dict = defaultdict(int)
+    for first in [g for g in left if left[g] > LEAST]:
+        path = [("group", first)]
+        while path and left[first] > LEAST:
+            kind, name = node = path[-1]
+            if kind == "source" and room[name] > LEAST:
+                names = [n for _, n in path]
+                back = list(zip(names[2::2], names[1::2]))  # words that change from one source to another
+                words = min([left[first], room[name]] + [flow[x] for x in back])
+                left[first] -= words
+                room[name] -= words
+                for x in back:
+                    flow[x] -= words
+                for x in zip(names[::2], names[1::2]):
+                    flow[x] += words
+                path = path[:1]
                 continue
-            for b in near[a]:
-                if cap[a, b] > 1e-6 and d + cost[a, b] + height[a] - height[b] < far.get(b, float("inf")) - 1e-9:
-                    far[b], back[b], order = d + cost[a, b] + height[a] - height[b], a, order + 1
-                    heapq.heappush(heap, (far[b], order, b))
-        if "to" not in far:
-            break
-        for node in list(out):
-            height[node] += min(far.get(node, far["to"]), far["to"])
-        path = ["to"]
-        while path[-1] != "from":
-            path.append(back[path[-1]])
-        steps = list(zip(path[:0:-1], path[-2::-1]))
-        words = min(cap[s] for s in steps)
-        for a, b in steps:
-            cap[a, b] -= words
-            cap[b, a] += words
-    return {(g, s): cap[("source", s), ("group", g)] for g in groups for s in g}
-
-
-def _together(groups: dict) -> list[dict]:
-    """Split the groups into sets that share no source; each is a flow problem of its own."""
-    root: dict = {}
-
-    def find(x):
-        while root.setdefault(x, x) != x:
-            root[x] = root[root[x]]
-            x = root[x]
-        return x
-
-    for g in groups:
-        for source in g[1:]:
-            root[find(source)] = find(g[0])
-    parts = defaultdict(dict)
-    for g, words in groups.items():
-        parts[find(g[0])][g] = words
-    return list(parts.values())
+            ways = name if kind == "group" else members[name]
+            other = "source" if kind == "group" else "group"
+            while tried[node] < len(ways):
+                way = ways[tried[node]]
+                if level.get((other, way)) == level[node] + 1 and (kind == "group" or flow[way, name] > LEAST):
+                    path.append((other, way))
+                    break
+                tried[node] += 1
+            else:
+                path.pop()
+                if path:
+                    tried[path[-1]] += 1
 
 
 def mix_sources(docs: DataFrame, weights, doc_id: str = "doc_id", sources: str = "sources", size: str = "size",
@@ -118,25 +124,39 @@ def mix_sources(docs: DataFrame, weights, doc_id: str = "doc_id", sources: str =
     ``sources`` is an array of source names (null is a source of its own), and
     ``weights(names)`` returns the weight of each of the sorted names, null last.
     The total size is shared out by weight, up to ``most`` times a source's
-    size; ``target`` is the sum over its sources, ``group_size`` the words of its combination of sources. Only the
-    sums of each combination of sources reach the driver; more than
-    ``most_groups`` combinations are refused. Whole documents are taken, in the
+    size; ``target`` is the sum over its sources, ``group_size`` the words of its
+    combination of sources. These columns replace any of the same name. A null or
+    empty list counts as the source null.
+
+    Only the sums of each source and of the ``most_groups`` largest combinations
+    reach the driver. Documents of a smaller combination count for one of its
+    sources, chosen by hash. Whole documents are taken, in the
     order of a seeded hash of the ID, so a group's words differ from its share
     by at most half a document. That order is cut into ``bins`` parts, and only
     rows of the part in which a share ends are sorted. Without rows or words,
     nothing is taken.
     """
     checkpoint_root(docs.sparkSession)
-    key = F.to_json(F.struct(F.array_sort(F.array_distinct(sources)).alias("s")), {"ignoreNullFields": "false"})
+    key = F.to_json(F.struct(F.col("_sources").alias("s")), {"ignoreNullFields": "false"})
     place = F.xxhash64(F.lit(seed), F.col(doc_id))
     docs = docs.drop("taken", "target", "group_size")
-    rows = docs.withColumn("_group", key).withColumn("_place", place).withColumn(
+    listed = F.when(F.size(sources) > 0, F.array_sort(F.array_distinct(sources))).otherwise(F.array(F.lit(None).cast("string")))
+    rows = docs.withColumn("_sources", listed).withColumn("_group", key).withColumn("_place", place).withColumn(
         "_bin", F.shiftrightunsigned("_place", 52) % bins)
-    sums = rows.groupBy("_group", "_bin").agg(F.sum(size).alias("words"), F.first(sources).alias("s")).checkpoint()
-    found = sums.groupBy("_group").agg(F.sum("words").alias("words"), F.first("s").alias("s")).limit(
-        most_groups + 1).collect()
-    if len(found) > most_groups:
-        raise ValueError(f"more than {most_groups} combinations of sources")
+
+    def summed(rows: DataFrame) -> DataFrame:
+        words = F.coalesce(F.sum(size), F.lit(0)).alias("words")
+        return rows.groupBy("_group", "_bin").agg(words, F.first("_sources").alias("s")).checkpoint()
+
+    sums = summed(rows)
+    shared = sums.filter(F.size("s") > 1).groupBy("_group").agg(F.sum("words").alias("words"))
+    if shared.limit(most_groups + 1).count() > most_groups:
+        large = shared.orderBy(F.desc("words"), "_group").limit(most_groups).select("_group", F.lit(True).alias("_large"))
+        one = F.array(F.get("_sources", F.pmod(F.xxhash64("_group"), F.size("_sources")).cast("int")))
+        kept = F.when(F.col("_large") | (F.size("_sources") == 1), F.col("_sources")).otherwise(one)
+        rows = rows.join(large, "_group", "left").withColumn("_sources", kept).drop("_large").withColumn("_group", key)
+        sums = summed(rows)
+    found = sums.groupBy("_group").agg(F.sum("words").alias("words"), F.first("s").alias("s")).collect()
     order = lambda s: (s is None, s or "")
     names = {tuple(sorted(set(r["s"]), key=order)): r for r in found}
     sizes: dict = defaultdict(int)
@@ -148,9 +168,7 @@ def mix_sources(docs: DataFrame, weights, doc_id: str = "doc_id", sources: str =
     # Words that count for several sources are shared out once.
     scale = total / max(1, sum(sizes.values()))
     targets = share_targets({s: sizes[s] * scale for s in listed}, dict(zip(listed, weights(listed))), most)
-    flow = {}
-    for part in _together({g: r["words"] for g, r in names.items()}):
-        flow |= cheapest_flow(part, {s: targets[s] for g in part for s in g}, most)
+    flow = cheapest_flow({g: r["words"] for g, r in names.items()}, targets, most)
     plan = [(r["_group"], int(r["words"]), float(sum(targets[s] for s in g)),
              float(sum(flow[g, s] for s in g))) for g, r in names.items()]
     plan = docs.sparkSession.createDataFrame(plan, "_group string, group_size long, target double, _share double")
@@ -172,4 +190,4 @@ def mix_sources(docs: DataFrame, weights, doc_id: str = "doc_id", sources: str =
     rest = rows.filter(~F.coalesce(at_cut, F.lit(False))).withColumn(
         "_more", F.coalesce(F.col("_bin") < F.col("_cut"), F.lit(False)).cast("long"))
     return (edge.unionByName(rest).withColumn("taken", F.col(size) * (F.col("_rounds") + F.col("_more")))
-            .drop("_group", "_place", "_bin", "_share", "_rounds", "_rest", "_cut", "_before", "_more"))
+            .drop("_group", "_sources", "_place", "_bin", "_share", "_rounds", "_rest", "_cut", "_before", "_more"))

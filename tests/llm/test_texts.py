@@ -1,7 +1,9 @@
 """Text operators against plain Python versions, on small made-up rows with odd cases among them."""
 
 import re
+import time
 from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -218,6 +220,42 @@ def test_flow_uses_shared_documents_before_repeating():
     assert mixing.share_targets({"a": 10, "b": 90}, {"a": 5, "b": 1}, 3) == pytest.approx({"a": 30, "b": 70})
 
 
+def test_flow_repeats_as_little_as_possible():
+    """By the cut between groups and sources: what any flow can take with at most k uses of each group."""
+    rng = np.random.default_rng(9)
+    for _ in range(40):
+        names = list("abcde")[:rng.integers(1, 6)]
+        groups = {tuple(sorted(set(rng.choice(names, rng.integers(1, 4))))): int(rng.integers(0, 50)) for _ in range(8)}
+        quotas = {s: int(rng.integers(0, 120)) for s in names}
+        flow = mixing.cheapest_flow(groups, quotas, 3)
+        taken = {g: sum(flow[g, s] for s in g) for g in groups}
+        assert all(sum(f for (_, t), f in flow.items() if t == s) <= quotas[s] + 1e-3 for s in names)
+        for k in (1, 2, 3):
+            cuts = [sum(quotas[s] for s in cut) + k * sum(n for g, n in groups.items() if not set(g) <= set(cut))
+                    for size in range(len(names) + 1) for cut in combinations(names, size)]
+            assert sum(min(taken[g], k * n) for g, n in groups.items()) == pytest.approx(min(cuts), abs=1e-3)
+
+
+def test_flow_of_many_overlapping_groups_is_fast():
+    rng = np.random.default_rng(10)
+    groups = {tuple(sorted(set(rng.integers(0, 2000, 4).tolist()))): int(rng.integers(1, 10 ** 6)) for _ in range(10_000)}
+    total = sum(groups.values())
+    share = rng.random(2000) ** 3
+    quotas = {s: total * x / share.sum() for s, x in enumerate(share)}
+    start = time.monotonic()
+    flow = mixing.cheapest_flow(groups, quotas, 3)
+    assert time.monotonic() - start < 60 and sum(flow.values()) > 0.9 * total
+
+
+def test_mix_of_more_combinations_than_the_flow_takes(spark):
+    rng = np.random.default_rng(11)
+    rows = [(k, [str(s) for s in rng.integers(0, 9, 3)], 5) for k in range(2000)] + [(3000, None, 5), (3001, [], 5), (3001, [], None)]
+    docs = spark.createDataFrame(rows, "doc_id long, sources array<string>, size long")
+    mixed = mixing.mix_sources(docs, lambda names: [1] * len(names), most_groups=20).collect()
+    assert len(mixed) == len(rows) and all(r["taken"] is None or r["taken"] <= 15 for r in mixed)
+    assert abs(sum(r["taken"] or 0 for r in mixed) - 10010) < 300
+
+
 def test_word_count(spark):
     texts = [None, "", "  ", "a", " a  b\n\tc d ", "x " * 5000]
     got = table(spark, enumerate(texts)).select("text", mixing.word_count("text").alias("n")).collect()
