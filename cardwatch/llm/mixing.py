@@ -133,8 +133,8 @@ def mix_sources(docs: DataFrame, weights, doc_id: str = "doc_id", sources: str =
     sources, chosen by hash. Whole documents are taken, in the
     order of a seeded hash of the ID, so a group's words differ from its share
     by at most half a document. That order is cut into ``bins`` parts, and only
-    rows of the part in which a share ends are sorted. Without rows or words,
-    nothing is taken.
+    rows of the part in which a share ends are sorted. Repeated rows are taken
+    together. Without rows or words, nothing is taken.
     """
     checkpoint_root(docs.sparkSession)
     key = F.to_json(F.struct(F.col("_sources").alias("s")), {"ignoreNullFields": "false"})
@@ -182,12 +182,14 @@ def mix_sources(docs: DataFrame, weights, doc_id: str = "doc_id", sources: str =
            .groupBy("_group").agg(F.max("_bin").alias("_cut"), F.max_by("_before", "_bin").alias("_before")))
     plan = plan.join(cut, "_group", "left")
     rows = rows.join(F.broadcast(plan), "_group")
-    at_cut = F.col("_bin") == F.col("_cut")
-    edge = rows.filter(at_cut)
+    # Only IDs and sizes are sorted, to find the last document that is taken once more.
+    edge = rows.filter(F.col("_bin") == F.col("_cut")).select("_group", "_place", doc_id, size, "_before", "_rest")
     seen = F.sum(size).over(Window.partitionBy("_group").orderBy("_place", doc_id, size).rowsBetween(
         Window.unboundedPreceding, 0))
-    edge = edge.withColumn("_more", (F.col("_before") + seen - F.col(size) / 2 <= F.col("_rest")).cast("long"))
-    rest = rows.filter(~F.coalesce(at_cut, F.lit(False))).withColumn(
-        "_more", F.coalesce(F.col("_bin") < F.col("_cut"), F.lit(False)).cast("long"))
-    return (edge.unionByName(rest).withColumn("taken", F.col(size) * (F.col("_rounds") + F.col("_more")))
-            .drop("_group", "_sources", "_place", "_bin", "_share", "_rounds", "_rest", "_cut", "_before", "_more"))
+    row = F.struct("_place", doc_id, size)
+    last = (edge.withColumn("_seen", seen).filter(F.col("_before") + F.col("_seen") - F.col(size) / 2 <= F.col("_rest"))
+            .groupBy("_group").agg(F.max(row).alias("_last")))
+    more = (F.col("_bin") < F.col("_cut")) | ((F.col("_bin") == F.col("_cut")) & (row <= F.col("_last")))
+    taken = F.col(size) * (F.col("_rounds") + F.coalesce(more, F.lit(False)).cast("long"))
+    return rows.join(F.broadcast(last), "_group", "left").withColumn("taken", taken).drop(
+        "_group", "_sources", "_place", "_bin", "_share", "_rounds", "_rest", "_cut", "_before", "_last")
