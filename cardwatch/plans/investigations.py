@@ -8,10 +8,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from cardwatch.functions.parsing import date_from_file_name
-from cardwatch.operators import blacklist as bl, enrich as en, facts as fa, history, meetings, reports as rp, rules as ru
-from cardwatch.operators import terminals as te
+from cardwatch.operators import accounts, blacklist as bl, enrich as en, facts as fa, history, meetings, reports as rp
+from cardwatch.operators import rules as ru, terminals as te, travel
 from cardwatch.plans import sql_common as sc
 from cardwatch.plans.fraud import DEFAULT_RUN_TIME, enrich_transactions, rule_hits, rule_inputs
+from cardwatch.plans.terminals import SCD2
 from cardwatch.session import checkpoint_root, scratch_dir
 from cardwatch.sources.tables import load_inputs
 
@@ -84,6 +85,18 @@ def spend_after_first_alert(spark: SparkSession, data_dir: str, run_time: str =
     return rp.spend_after_first_alert(hits, fa.clean_transactions(load_inputs(spark, data_dir).txn_feed))
 
 
+def pass_through_accounts(spark: SparkSession, data_dir: str, hours: int = 24) -> DataFrame:
+    """How much of the money paid into each account is withdrawn again within ``hours``."""
+    inp = load_inputs(spark, data_dir)
+    return accounts.pass_through_accounts(fa.consolidate_transactions(inp.txn_feed), inp.cards, hours)
+
+
+def city_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast clients get from one city to another, to set the city rule's limit for each pair."""
+    history_rows = te.terminal_history_scd2(load_inputs(spark, data_dir).terminal_snapshots)
+    return travel.city_travel_times(enrich_transactions(spark, data_dir), history_rows)
+
+
 # Plain SQL statements of the results above (DuckDB dialect).
 _FILE_DAY = "CAST(try_strptime(regexp_extract(string_split(file_name, '_')[-1], '^([0-9]{8})', 1), '%d%m%Y') AS DATE)"
 
@@ -170,3 +183,48 @@ LEFT JOIN (SELECT f.card_num, f.transaction_id, max(f.amount) AS amount
              ON f.card_num = h.card_num AND f.transaction_date > h.t
            WHERE oper_result = 'SUCCESS' AND oper_type IS DISTINCT FROM 'DEPOSIT' GROUP BY 1, 2) l ON a.card_num = l.card_num
 GROUP BY 1, 2""")
+
+# Deposits and withdrawals as stretches of one queue of money; overlaps show which withdrawal took which deposit.
+PASS_THROUGH_ACCOUNTS_SQL = sc.statement(MERGED, """
+moves AS (
+  SELECT account, transaction_id, transaction_date AS t, oper_type = 'WITHDRAW' AS leaves, amount
+  FROM merged JOIN (SELECT DISTINCT card_num, account FROM bank_cards WHERE account IS NOT NULL) USING (card_num)
+  WHERE oper_result = 'SUCCESS' AND oper_type IN ('DEPOSIT', 'WITHDRAW') AND transaction_date IS NOT NULL AND amount IS NOT NULL
+),
+sums AS (
+  SELECT *, coalesce(sum(amount) FILTER (WHERE NOT leaves) OVER w, 0) AS paid_in,
+         coalesce(sum(amount) FILTER (WHERE leaves) OVER w, 0) AS taken
+  FROM moves WINDOW w AS (PARTITION BY account ORDER BY t, leaves, transaction_id ROWS UNBOUNDED PRECEDING)
+),
+queue AS (
+  SELECT *, taken - greatest(0, max(taken - paid_in) OVER w) AS used
+  FROM sums WINDOW w AS (PARTITION BY account ORDER BY t, leaves, transaction_id ROWS UNBOUNDED PRECEDING)
+),
+paid AS (
+  SELECT *, coalesce(lag(used) OVER (PARTITION BY account ORDER BY t, leaves, transaction_id), 0) AS used_before FROM queue
+)""", select="""
+SELECT d.account, count(DISTINCT d.transaction_id) AS deposit_count,
+       CAST((SELECT sum(amount) FROM moves m WHERE m.account = d.account AND NOT leaves) AS DECIMAL(22,2)) AS deposited_amount,
+       CAST(coalesce(sum(least(w.used, d.paid_in) - greatest(w.used_before, d.paid_in - d.amount))
+            FILTER (WHERE w.leaves), 0) AS DECIMAL(22,2)) AS passed_amount
+FROM paid d LEFT JOIN paid w ON w.account = d.account AND w.leaves AND w.t <= d.t + INTERVAL 24 HOUR
+  AND w.used > d.paid_in - d.amount AND w.used_before < d.paid_in
+WHERE NOT d.leaves GROUP BY d.account""")
+
+CITY_TRAVEL_TIMES_SQL = sc.statement(sc.FACTS, sc.ENRICHED, SCD2, """
+stops AS (
+  SELECT DISTINCT passport, event_dt AS t, terminal_city AS city
+  FROM enriched JOIN scd2 ON terminal = terminal_id AND CAST(event_dt AS DATE) BETWEEN effective_from AND effective_to
+  WHERE passport IS NOT NULL AND terminal_city IS NOT NULL AND terminal_type <> 'ETERM'
+),
+linked AS (
+  SELECT *, (SELECT min(t) FROM stops n WHERE n.passport = s.passport AND n.t > s.t) AS next_t FROM stops s
+),
+trips AS (
+  SELECT DISTINCT a.passport, least(a.city, b.city) AS city_a, greatest(a.city, b.city) AS city_b, a.t AS t1, b.t AS t2,
+         CAST(epoch(b.t) - epoch(a.t) AS BIGINT) AS seconds
+  FROM linked a JOIN stops b ON a.passport = b.passport AND b.t IN (a.t, a.next_t) AND a.city <> b.city
+)""", select="""
+SELECT city_a, city_b, count(*) AS trip_count, count(*) FILTER (WHERE seconds < 3600) AS under_hour_count,
+       quantile_disc(seconds, 0.05) AS p05_seconds, quantile_disc(seconds, 0.5) AS p50_seconds
+FROM trips GROUP BY 1, 2""")

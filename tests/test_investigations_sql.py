@@ -12,6 +12,8 @@ CASES = [
     (inv.fraud_report_changes, inv.FRAUD_REPORT_CHANGES_SQL),
     (inv.transaction_history_features, inv.TRANSACTION_HISTORY_FEATURES_SQL),
     (inv.spend_after_first_alert, inv.SPEND_AFTER_FIRST_ALERT_SQL),
+    (inv.pass_through_accounts, inv.PASS_THROUGH_ACCOUNTS_SQL),
+    (inv.city_travel_times, inv.CITY_TRAVEL_TIMES_SQL),
 ]
 
 
