@@ -7,7 +7,6 @@ into windows from start to end, and its languages' log chances are averaged.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,7 +17,6 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 WINDOW = 256
 WINDOWS_AT_ONCE = 256
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def windows_of(text: str) -> np.ndarray:
@@ -124,7 +122,7 @@ def learn_language(docs: DataFrame, texts: int = 1000) -> LanguageModel:
 
 def text_language(text: str | None, model: LanguageModel, tables: list[tuple]) -> tuple[str, float]:
     """Most likely language and its chance; ``und`` and 0 without any letter."""
-    if not model.names or not text or not LETTER.search(text):
+    if not model.names or not text or not any(map(str.isalpha, text)):
         return "und", 0.0
     windows, total = windows_of(text), np.zeros(len(model.names))
     for k in range(0, len(windows), WINDOWS_AT_ONCE):

@@ -4,6 +4,7 @@ import re
 import time
 from collections import Counter, defaultdict
 from itertools import combinations
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -307,6 +308,11 @@ def test_language_of_unseen_texts(spark):
     assert language.text_language("word", nothing, nothing.tables())[0] == "und"
 
 
+def test_text_without_letters_has_no_language():
+    model = SimpleNamespace(names=["en"])
+    assert {language.text_language(text, model, []) for text in (None, "", "5² ½ _ 12")} == {("und", 0.0)}
+
+
 def test_rare_language_is_learnt(spark, monkeypatch):
     monkeypatch.setattr(language, "fit_language", lambda texts, names: Counter(names))
     docs = spark.range(40_000).selectExpr("id doc_id", "concat('text ', id) text", "if(id % 8000 = 0, 'rare', 'common') lang")
