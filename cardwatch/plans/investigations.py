@@ -76,7 +76,7 @@ def fraud_report_changes(spark: SparkSession, data_dir: str, day: date | None =
 
 def transaction_history_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each card's history showed just before every transaction."""
-    return history.transaction_history_features(fa.consolidate_transactions(load_inputs(spark, data_dir).txn_feed))
+    return history.transaction_history_features(consolidate_transactions(spark, data_dir))
 
 
 def spend_after_first_alert(spark: SparkSession, data_dir: str, run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
