@@ -131,3 +131,12 @@ def test_late_recompute_day_runs_match_separate_runs(spark, sf0001):
 
 def expected_for(expected, day):
     return {k: v for k, v in expected.items() if k[0] == day}
+
+
+def test_risk_features_are_stored_in_little_space(spark, sf0001):
+    """Training reads them from a columnar table, not from a copy of Spark's rows in memory."""
+    import os
+    from urllib.parse import urlparse
+    features = analytics.fraud_risk_features(spark, sf0001)
+    size = sum(os.path.getsize(urlparse(f).path) for f in features.inputFiles())
+    assert 0 < size < 200 * features.count() + 20_000 * len(features.inputFiles())
