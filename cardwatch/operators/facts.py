@@ -82,16 +82,20 @@ def validate_transaction_feed(feed: DataFrame) -> DataFrame:
 
     Repeated rows are counted as rows minus distinct rows within the file; the
     distinct step groups on whole rows first, so no file is gathered in one task.
+    Two 64-bit hashes stand for a row there, so a task holds a few numbers per
+    row and not its text.
     """
+    # Hashing skips nulls, so which values are null is hashed as well.
+    whole = [*[F.col(c).isNull() for c in FEED_COLUMNS], *FEED_COLUMNS]
     checked = typed_feed(feed).select(
-        *FEED_COLUMNS,
+        "file_name", *[F.xxhash64(F.lit(k), *whole).alias(f"row_{k}") for k in (0, 1)],
         F.col("_ts").isNull().cast("int").alias("bad_ts"),
         (~amount_ok(F.col("amount"), F.col("_amt"))).cast("int").alias("bad_amt"),
         F.col("amount").isNull().cast("int").alias("null_amt"),
     )
-    per_row = checked.groupBy(*FEED_COLUMNS).agg(
-        F.count(F.lit(1)).alias("n"), F.first("bad_ts").alias("bad_ts"),
-        F.first("bad_amt").alias("bad_amt"), F.first("null_amt").alias("null_amt"))
+    per_row = checked.groupBy("file_name", "row_0", "row_1").agg(
+        F.count(F.lit(1)).alias("n"), F.max("bad_ts").alias("bad_ts"),
+        F.max("bad_amt").alias("bad_amt"), F.max("null_amt").alias("null_amt"))
     per_file = per_row.groupBy("file_name").agg(
         F.sum("n").alias("row_count"),
         F.sum(F.col("n") * F.col("bad_ts")).alias("bad_timestamp_rows"),
