@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from cardwatch.operators import facts
+from cardwatch.operators import facts, models
 
 
 def _feed(spark):
@@ -22,3 +22,11 @@ def test_feed_validation_groups_on_hashes(spark):
     assert (row.row_count, row.bad_amount_rows, row.repeated_rows, row.verdict) == (4, 2, 1, "reject")
     keys = re.findall(r"hashpartitioning\(([^)]*)\)", found._jdf.queryExecution().executedPlan().toString())
     assert keys and not any("terminal" in k for k in keys), keys
+
+
+def test_card_features_do_not_multiply_rows(spark):
+    terminals = spark.createDataFrame([("T1", "ATM", "Omsk")], "terminal_id string, terminal_type string, terminal_city string")
+    found = models.card_features(facts.clean_transactions(_feed(spark)), terminals)
+    row = found.first()
+    assert (row.card_num, row.txn_count, row.city_count, row.terminal_count) == ("x", 1, 1.0, 1.0)
+    assert "Expand" not in found._jdf.queryExecution().optimizedPlan().toString()
