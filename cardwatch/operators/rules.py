@@ -108,7 +108,7 @@ def _account_flag(day: Column) -> Column:
 def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: DataFrame | None = None,
               city_profile: DataFrame | None = None, split: timedelta = DEFAULT_SPLIT,
               city_window: timedelta = CITY_WINDOW, guess_window: timedelta = GUESS_WINDOW,
-              by: tuple = (), people: DataFrame | None = None) -> DataFrame:
+              by: tuple = (), people: DataFrame | None = None, person: str = "card_num") -> DataFrame:
     """One row per rule hit, with the transaction behind it (``HIT_COLUMNS``).
 
     ``enriched`` comes from :func:`cardwatch.operators.enrich.enrich_transactions`.
@@ -117,7 +117,7 @@ def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: Da
     or a ``city_profile``. Rules evaluate in a single pass: row rules as
     plain predicates, sequence rules over one shared window. ``by`` names
     extra columns that split the rows into independent evaluations (kept in
-    the output). With ``people`` (``card_num``, ``fio``, ``phone``) names are
+    the output). With ``people`` (``person``, ``fio``, ``phone``) names are
     joined to the hits, so the windows do not move them for every transaction.
     """
     rules = tuple(rules)
@@ -135,6 +135,8 @@ def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: Da
     carry = [*by, "transaction_id", "event_dt", "passport", "card_num", "terminal", "amount", "oper_result"]
     if people is None:
         carry += ["fio", "phone"]
+    elif person not in carry:
+        carry.append(person)
     flags = {}
     if INVALID_PASSPORT in rules:
         flags["hit_passport"] = _passport_flag(day)
@@ -167,9 +169,9 @@ def rule_hits(enriched: DataFrame, run_time: str, rules=ALL_RULES, blacklist: Da
     if AMOUNT_GUESSING in rules:
         parts.append(F.when(F.col("hit_guess"), F.array(F.lit(AMOUNT_GUESSING))).otherwise(empty))
     types = reduce(lambda a, b: F.concat(a, b), parts) if len(parts) > 1 else parts[0]
-    hits = rows.select(*[c for c in carry if c in HIT_COLUMNS or c in by], F.explode(types).alias("event_type"))
+    hits = rows.select(*[c for c in carry if c in (*HIT_COLUMNS, *by, person)], F.explode(types).alias("event_type"))
     if people is not None:
-        hits = hits.join(people.select("card_num", "fio", "phone"), "card_num", "left")
+        hits = hits.join(people.select(person, "fio", "phone"), person, "left")
     return hits.select(*by, *[c if c != "report_dt" else run_time_literal(run_time).alias("report_dt")
                               for c in HIT_COLUMNS])
 

@@ -134,7 +134,8 @@ def read_loads(spark: SparkSession, wh: Warehouse, feed: str) -> DataFrame:
 def _latest_versions(rows: DataFrame, wh: Warehouse, feed: str) -> DataFrame:
     """Leave out rows of file versions that were replaced, and of loads that were never finished."""
     loads = read_loads(rows.sparkSession, wh, feed).select("file_name", F.col("load_id").alias("last_load"))
-    known = rows.join(loads, "file_name", "left")
+    # One row per file: sent to every task, so that the rows themselves stay where they are.
+    known = rows.join(F.broadcast(loads), "file_name", "left")
     kept = F.coalesce(F.col("load_id") == F.col("last_load"), F.col("load_id") < FIRST_DELIVERY)
     return known.filter(kept).select(rows.columns)
 

@@ -154,8 +154,11 @@ def stream_sequence_rules(spark: SparkSession, inbox: str, wh: Warehouse, rules,
         if not days:
             return
         lookback_days = sorted({d - timedelta(days=1) for d in days} | set(days))
-        facts = whm.read_facts(spark, store).filter(F.col("txn_day").isin(lookback_days))
-        hits = ru.rule_hits(_static_rule_input(spark, static, facts), run_time, rules=rules)
+        last_hour = F.to_timestamp_ntz(F.date_add("txn_day", 1)) - F.lit(ru.CITY_WINDOW)
+        facts = whm.read_facts(spark, store).filter(F.col("txn_day").isin(lookback_days)).filter(
+            F.col("txn_day").isin(days) | (F.col("transaction_date") >= last_hour))
+        hits = ru.rule_hits(_static_rule_input(spark, static, facts), run_time, rules=rules,
+                            people=spark.read.parquet(static["profile"]), person="holder")
         rows = ru.report_rows(hits).withColumn("event_date", F.to_date("event_dt"))
         rows.filter(F.col("event_date").isin(days)).write.mode("overwrite").partitionBy("event_date").parquet(
             f"{out}/batch={batch_id}")
@@ -189,14 +192,15 @@ def _write_static_rule_inputs(spark: SparkSession, wh: Warehouse, name: str) ->
     city = te.terminal_city_profile(whm.read_terminal_history(spark, wh))
     paths = {"profile": wh.path("stream", f"{name}_static", "card_profile"),
              "city": wh.path("stream", f"{name}_static", "terminal_city")}
-    profile.write.mode("overwrite").parquet(paths["profile"])
+    # The number of a profile row stands for its names, which are joined to the hits only.
+    profile.withColumn("holder", F.monotonically_increasing_id()).write.mode("overwrite").parquet(paths["profile"])
     city.write.mode("overwrite").parquet(paths["city"])
     return paths
 
 
 def _static_rule_input(spark: SparkSession, static: dict, facts: DataFrame) -> DataFrame:
     profile = spark.read.parquet(static["profile"])
-    enriched = en.enrich_transactions(facts.drop("load_id", "txn_day"), profile)
+    enriched = en.enrich_transactions(facts.drop("load_id", "txn_day"), profile, keep=("holder",))
     return ru.attach_city_profile(enriched, spark.read.parquet(static["city"]))
 
 
