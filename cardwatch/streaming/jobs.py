@@ -157,7 +157,7 @@ def stream_sequence_rules(spark: SparkSession, inbox: str, wh: Warehouse, rules,
         last_hour = F.to_timestamp_ntz(F.date_add("txn_day", 1)) - F.lit(ru.CITY_WINDOW)
         facts = whm.read_facts(spark, store).filter(F.col("txn_day").isin(lookback_days)).filter(
             F.col("txn_day").isin(days) | (F.col("transaction_date") >= last_hour))
-        hits = ru.rule_hits(_static_rule_input(spark, static, facts), run_time, rules=rules,
+        hits = ru.rule_hits(_static_rule_input(spark, static, facts, rules), run_time, rules=rules,
                             people=spark.read.parquet(static["profile"]), person="holder")
         rows = ru.report_rows(hits).withColumn("event_date", F.to_date("event_dt"))
         rows.filter(F.col("event_date").isin(days)).write.mode("overwrite").partitionBy("event_date").parquet(
@@ -198,9 +198,11 @@ def _write_static_rule_inputs(spark: SparkSession, wh: Warehouse, name: str) ->
     return paths
 
 
-def _static_rule_input(spark: SparkSession, static: dict, facts: DataFrame) -> DataFrame:
+def _static_rule_input(spark: SparkSession, static: dict, facts: DataFrame, rules: tuple) -> DataFrame:
     profile = spark.read.parquet(static["profile"])
     enriched = en.enrich_transactions(facts.drop("load_id", "txn_day"), profile, keep=("holder",))
+    if ru.DIFFERENT_CITY not in rules:
+        return enriched
     return ru.attach_city_profile(enriched, spark.read.parquet(static["city"]))
 
 
