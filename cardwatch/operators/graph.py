@@ -1,17 +1,17 @@
 """Iterative graph jobs: connected client groups and fraud-risk spreading.
 
 Both iterate joins and aggregations until nothing changes. Each round's state
-is written with ``checkpoint()`` to the session's shared checkpoint folder, so
-lineage stays one round long and a lost executor recomputes at most a round.
-The convergence test is a single count or maximum per round.
+is written to the session's shared checkpoint folder, so lineage stays one
+round long and a lost executor recomputes at most a round.
+The convergence test is a single small query per round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from cardwatch.operators.components import connected_components
-from cardwatch.session import checkpoint_root
+from cardwatch.session import stored
 
 
 def client_links(clients: DataFrame) -> DataFrame:
@@ -44,6 +44,10 @@ def card_terminal_edges(facts: DataFrame) -> DataFrame:
             .groupBy("card_num", "terminal").agg(F.count(F.lit(1)).cast("double").alias("w")))
 
 
+# Up to so many terminals, every task gets all their risks (two numbers each).
+SMALL_TABLE = 5_000_000
+
+
 def spread_risk(edges: DataFrame, seeds: DataFrame, restart: float = 0.5, tolerance: float = 1e-6,
                 max_rounds: int = 1000) -> DataFrame:
     """Spread risk from seed cards over the card-terminal graph until it settles.
@@ -53,36 +57,41 @@ def spread_risk(edges: DataFrame, seeds: DataFrame, restart: float = 0.5, tolera
     the rest times the weighted mean risk of its terminals. This is a random
     walk with restart on the bipartite graph; it contracts, so the scores
     converge, and they stay within [0, 1].
+
+    The edges are dealt out by card once and stay in place. A round sends the
+    terminals' risks to them and only sums per terminal back.
     Returns ``node_type``, ``node_id``, ``risk``, ``flagged`` and ``rounds``.
     """
-    checkpoint_root(edges.sparkSession)
-    edges = edges.checkpoint()
-    cards = edges.select("card_num").distinct().join(
-        seeds.select("card_num", F.lit(1.0).alias("seed")).distinct(), "card_num", "left")
-    cards = cards.select("card_num", F.coalesce("seed", F.lit(0.0)).alias("seed"))
-    scores = cards.select("card_num", "seed", F.col("seed").alias("risk")).checkpoint()
-    term_risk = None
-    rounds = 0
+    by_card = Window.partitionBy("card_num")
+    flagged = seeds.select("card_num", F.lit(1.0).alias("seed")).distinct()
+    links = edges.join(flagged, "card_num", "left").select(
+        "card_num", "terminal", "w", F.coalesce("seed", F.lit(0.0)).alias("seed"), F.sum("w").over(by_card).alias("card_w")).persist()
+
+    def beside(terminals: DataFrame) -> DataFrame:
+        return links.join(F.broadcast(terminals) if terminals.count() <= SMALL_TABLE else terminals, "terminal")
+
+    def card_risk(total: Column) -> Column:
+        return F.lit(restart) * F.col("seed") + F.lit(1 - restart) * total / F.col("card_w")
+
+    def terminal_risk(card: str) -> Column:
+        return (F.sum(F.col("w") * F.col(card)) / F.sum("w")).alias("risk")
+
+    known = stored(links.groupBy("terminal").agg(terminal_risk("seed")), "terminal_risk")
     for rounds in range(1, max_rounds + 1):
-        term_risk = (edges.join(scores.select("card_num", "risk"), "card_num")
-                     .groupBy("terminal").agg((F.sum(F.col("w") * F.col("risk")) / F.sum("w")).alias("risk")))
-        card_in = (edges.join(term_risk, "terminal")
-                   .groupBy("card_num").agg((F.sum(F.col("w") * F.col("risk")) / F.sum("w")).alias("spread")))
-        step = (scores.join(card_in, "card_num", "left")
-                .select("card_num", "seed", F.col("risk").alias("old"),
-                        (F.lit(restart) * F.col("seed")
-                         + F.lit(1 - restart) * F.coalesce("spread", F.lit(0.0))).alias("risk"))
-                .checkpoint())
-        delta = step.agg(F.max(F.abs(F.col("risk") - F.col("old")))).first()[0] or 0.0
-        scores = step.select("card_num", "seed", "risk")
-        if delta < tolerance:
+        old = F.col("seed") if rounds == 1 else card_risk(F.sum(F.col("w") * F.col("before")).over(by_card))
+        cards = beside(known).select("terminal", "w", old.alias("old"), card_risk(F.sum(F.col("w") * F.col("risk")).over(by_card)).alias("new"))
+        after = cards.groupBy("terminal").agg(terminal_risk("new"), F.bool_or(F.abs(F.col("new") - F.col("old")) >= tolerance).alias("moving"))
+        after = stored(after.join(known.select("terminal", F.col("risk").alias("before")), "terminal"), "terminal_risk")
+        if after.filter("moving").isEmpty():
             break
+        known = after
     else:
         raise RuntimeError(f"risk did not settle within {tolerance} in {max_rounds} rounds")
-    term_risk = (edges.join(scores.select("card_num", "risk"), "card_num")
-                 .groupBy("terminal").agg((F.sum(F.col("w") * F.col("risk")) / F.sum("w")).alias("risk")))
-    card_rows = scores.select(F.lit("card").alias("node_type"), F.col("card_num").alias("node_id"), "risk",
-                              (F.col("seed") > 0).alias("flagged"))
-    term_rows = term_risk.select(F.lit("terminal").alias("node_type"), F.col("terminal").alias("node_id"), "risk",
-                                 F.lit(False).alias("flagged"))
+    scores = beside(known).groupBy("card_num").agg(
+        F.max("seed").alias("seed"), F.max("card_w").alias("card_w"), F.sum(F.col("w") * F.col("risk")).alias("total"))
+    card_rows = stored(scores.select(F.lit("card").alias("node_type"), F.col("card_num").alias("node_id"),
+                                     card_risk(F.col("total")).alias("risk"), (F.col("seed") > 0).alias("flagged")), "card_risk")
+    links.unpersist()
+    term_rows = after.select(F.lit("terminal").alias("node_type"), F.col("terminal").alias("node_id"), "risk",
+                             F.lit(False).alias("flagged"))
     return card_rows.unionByName(term_rows).withColumn("rounds", F.lit(rounds))
