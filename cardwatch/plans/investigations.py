@@ -13,7 +13,7 @@ from cardwatch.operators import rules as ru, terminals as te, travel
 from cardwatch.plans import sql_common as sc
 from cardwatch.plans.fraud import DEFAULT_RUN_TIME, enrich_transactions, rule_hits, rule_inputs
 from cardwatch.plans.terminals import SCD2
-from cardwatch.session import checkpoint_root, scratch_dir
+from cardwatch.session import scratch_dir, stored
 from cardwatch.sources.tables import load_inputs
 
 CITY_LIMITS = [15, 30, 60, 120, 240]
@@ -43,19 +43,19 @@ def fraud_report_changes(spark: SparkSession, data_dir: str, day: date | None =
                          run_time: str = DEFAULT_RUN_TIME) -> DataFrame:
     """What the files of ``day`` (by default the latest one) add to or withdraw from the fraud report.
 
-    Only passports that the day's files can affect are evaluated, before and
-    after: those with new transactions, with another listing date, or with a
-    transaction at a terminal whose cities changed.
+    Only transactions that the day's files can affect are evaluated, before and
+    after: those around new transactions and around those at a terminal whose
+    cities changed, as far as the rules look back, and all of a passport with
+    another listing date.
     """
-    checkpoint_root(spark)
     inp = load_inputs(spark, data_dir)
     dated = {n: getattr(inp, n).withColumn("file_day", date_from_file_name("file_name"))
              for n in ("txn_feed", "blacklist_feed", "terminal_snapshots")}
     day = day or dated["txn_feed"].agg(F.max("file_day")).first()[0]
     now = replace(inp, **{n: df.filter(F.col("file_day") <= day) for n, df in dated.items()})
     old = replace(inp, **{n: df.filter(F.col("file_day") < day) for n, df in dated.items()})
-    listed, listed_old = (bl.earliest_blacklist(i.blacklist_feed) for i in (now, old))
-    city, city_old = (te.terminal_city_profile(te.terminal_history(i.terminal_snapshots)) for i in (now, old))
+    listed, listed_old = (stored(bl.earliest_blacklist(i.blacklist_feed), "listed") for i in (now, old))
+    city, city_old = (stored(te.terminal_city_profile(te.terminal_history(i.terminal_snapshots)), "cities") for i in (now, old))
 
     def changed(new: DataFrame, before: DataFrame, key: str) -> DataFrame:
         values = [c for c in new.columns if c != key]
@@ -63,13 +63,23 @@ def fraud_report_changes(spark: SparkSession, data_dir: str, day: date | None =
             before.select(key, F.struct(*values).alias("before")), key, "left")
         return both.filter(~F.col("new").eqNullSafe(F.col("before"))).select(key)
 
-    facts = fa.clean_transactions(now.txn_feed)
-    rows = en.enrich_transactions(facts, en.card_profile(inp.cards, inp.accounts, inp.clients), keep=("file_name",))
-    rows = rows.withColumn("is_new", date_from_file_name("file_name") == F.lit(day))
-    moved = changed(city, city_old, "terminal_id").withColumnRenamed("terminal_id", "terminal")
-    affected = (rows.filter("is_new").select("passport").unionByName(rows.join(moved, "terminal", "left_semi").select("passport"))
-                .unionByName(changed(listed, listed_old, "passport_num").select(F.col("passport_num").alias("passport"))).distinct())
-    rows = rows.join(affected.withColumnRenamed("passport", "p"), F.col("passport").eqNullSafe(F.col("p")), "left_semi").checkpoint()
+    # A transaction can change hits of its own slot of time and the next one; those need the slot before as context.
+    slot = F.floor(ru.micros("transaction_date") / int(ru.CITY_WINDOW.total_seconds() * 1_000_000))
+    moved = stored(changed(city, city_old, "terminal_id").withColumnRenamed("terminal_id", "terminal"), "moved")
+    touched = now.txn_feed.filter(F.col("file_day") == day).unionByName(now.txn_feed.join(moved, "terminal", "left_semi"))
+    profile = en.card_profile(inp.cards, inp.accounts, inp.clients)
+    owners = stored(profile.select("card_num", "passport"), "owners")
+    around = fa.clean_transactions(touched).select("card_num", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
+    relisted = changed(listed, listed_old, "passport_num").select(F.col("passport_num").alias("passport"), F.lit(None).alias("slot"))
+    near = around.join(owners, "card_num").select("passport", "slot").unionByName(relisted).groupBy("passport").agg(
+        F.collect_set("slot").alias("slots"), F.bool_or(F.col("slot").isNull() | F.col("passport").isNull()).alias("whole"))
+    near = stored(owners.alias("o").join(near.alias("n"), F.col("o.passport").eqNullSafe(F.col("n.passport"))).select(
+        F.col("card_num").alias("card"), F.when(~F.col("whole"), F.col("slots")).alias("slots")), "near")
+
+    facts = fa.clean_transactions(now.txn_feed).join(near, (F.col("card_num") == F.col("card")) & (
+        F.col("slots").isNull() | F.array_contains("slots", slot)), "left_semi")
+    facts = facts.withColumn("is_new", date_from_file_name("file_name") == F.lit(day))
+    rows = stored(en.enrich_transactions(facts, profile, keep=("is_new",)), "affected")
     return rp.report_changes(ru.rule_hits(rows.filter("not is_new"), run_time, blacklist=listed_old, city_profile=city_old),
                              ru.rule_hits(rows, run_time, blacklist=listed, city_profile=city))
 
